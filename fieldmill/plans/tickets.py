@@ -489,3 +489,89 @@ def _exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+# ---------------------------------------------------------------------------------------
+# Entry points: (spark, folder of input tables) -> result DataFrame
+# ---------------------------------------------------------------------------------------
+
+#: Instant used by the scheduled "state as of" report unless a caller passes another one.
+DEFAULT_AS_OF = "2024-01-01 00:00:00"
+
+
+def _log(spark: SparkSession, folder: str) -> DataFrame:
+    from fieldmill.session import ensure_utc, read_table
+
+    ensure_utc(spark)
+    return read_table(spark, folder, "ticket_changes")
+
+
+def ticket_log_distinct(spark: SparkSession, folder: str) -> DataFrame:
+    return distinct_log(_log(spark, folder))
+
+
+def ticket_change_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    return change_pivot(_log(spark, folder))
+
+
+def ticket_spine_join(spark: SparkSession, folder: str) -> DataFrame:
+    return spine_join(_log(spark, folder))
+
+
+def ticket_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the timeline and write it as a table, replacing its previous contents."""
+    from fieldmill.session import work_dir
+
+    return stage(timeline(_log(spark, folder)), f"{work_dir(spark, 'tickets')}/timeline")
+
+
+def ticket_history_text(spark: SparkSession, folder: str, today: dt.date | str | None = None) -> DataFrame:
+    from fieldmill.session import work_dir
+
+    return run_history_job(spark, _log(spark, folder), work_dir(spark, "tickets"), today)
+
+
+def ticket_history_all_fields(spark: SparkSession, folder: str, today: dt.date | str | None = None) -> DataFrame:
+    from fieldmill.session import work_dir
+
+    return run_all_fields_history_job(spark, _log(spark, folder), work_dir(spark, "tickets"), today)
+
+
+def ticket_status_durations(spark: SparkSession, folder: str) -> DataFrame:
+    return status_durations(_log(spark, folder))
+
+
+def ticket_group_durations(spark: SparkSession, folder: str) -> DataFrame:
+    return group_durations(_log(spark, folder))
+
+
+def ticket_current_state(spark: SparkSession, folder: str) -> DataFrame:
+    return current_state(_log(spark, folder))
+
+
+def ticket_state_as_of(spark: SparkSession, folder: str, at: str = DEFAULT_AS_OF) -> DataFrame:
+    return state_as_of(_log(spark, folder), at)
+
+
+def ticket_reopen_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return reopen_counts(_log(spark, folder))
+
+
+def group_handoff_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return group_handoffs(_log(spark, folder))
+
+
+def ticket_open_backlog_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return open_backlog_daily(_log(spark, folder))
+
+
+def ticket_log_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality profile; stored row order comes from the Parquet file path and row index."""
+    log = _log(spark, folder).select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row_index")
+    )
+    return quality_report(log, ["_file", "_row_index"])
+
+
+def ticket_duration_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return duration_quantiles(_log(spark, folder))
