@@ -208,3 +208,24 @@ def loan_scenario_savings(spark: SparkSession, folder: str) -> DataFrame:
 
 def loan_yearly_totals(spark: SparkSession, folder: str) -> DataFrame:
     return yearly_totals(_schedules(spark, folder))
+
+
+RANGE_SCHEMA = (
+    "payment_no int, payment_date date, payment_amount decimal(18,2), principal_payment decimal(18,2), "
+    "interest_payment decimal(18,2), debt_balance decimal(18,2)"
+)
+
+
+def read_loan_workbooks(spark: SparkSession, path: str, ranges: dict[str, str] | None = None) -> DataFrame:
+    """Schedules from loan workbooks: one workbook per loan (its id in the file name), one
+    sheet per scenario, each schedule in the range A1:F<last row> with headers in row 1."""
+    from pyspark.sql.types import _parse_datatype_string
+
+    from fieldmill.sources.workbook import workbook_range_scan
+
+    raw = workbook_range_scan(spark, path, _parse_datatype_string(RANGE_SCHEMA), ranges, default_range="A1:F")
+    return raw.select(
+        F.regexp_extract("_file", r"(\d+)", 1).cast("bigint").alias("loan_id"),
+        F.col("_sheet").alias("scenario"),
+        "payment_no", "payment_date", *AMOUNTS,
+    )

@@ -77,3 +77,13 @@ def player_dedup_casefold(spark: SparkSession, folder: str) -> DataFrame:
 
 def player_age_bands(spark: SparkSession, folder: str) -> DataFrame:
     return age_bands(_cleaned(spark, folder))
+
+
+PLAYER_COLUMNS = ["name", "age", "nationality", "club", "preferred_foot", "player_position", "overall", "wage"]
+
+
+def read_player_files(spark: SparkSession, path: str) -> DataFrame:
+    """Player CSV files with a header line; every column a string, empty fields null."""
+    from fieldmill.sources.files import csv_scan
+
+    return csv_scan(spark, path)

@@ -112,3 +112,15 @@ def staff_normalize_2nf(spark: SparkSession, folder: str) -> DataFrame:
 
 def staff_normalize_3nf(spark: SparkSession, folder: str) -> DataFrame:
     return _normalized(spark, folder, RELATIONS_3NF, "staff_3nf")
+
+
+STAFF_SCHEMA = "Employee_ID string, Name string, Job_Code string, Job string, City_code int, Home_city string"
+
+
+def read_staff_workbooks(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of every employee workbook under ``path``, tagged with file, sheet and row number."""
+    from pyspark.sql.types import _parse_datatype_string
+
+    from fieldmill.sources.workbook import workbook_scan
+
+    return workbook_scan(spark, path, _parse_datatype_string(STAFF_SCHEMA))
