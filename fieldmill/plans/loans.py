@@ -229,3 +229,41 @@ def read_loan_workbooks(spark: SparkSession, path: str, ranges: dict[str, str] |
         F.col("_sheet").alias("scenario"),
         "payment_no", "payment_date", *AMOUNTS,
     )
+
+
+#: Declared column types of the stored plans table.
+TOTALS_DDL = (
+    "loan_id BIGINT, scenario VARCHAR(64), payment_no INTEGER, payment_date DATE, "
+    "payment_amount DECIMAL(18,2), principal_payment DECIMAL(18,2), interest_payment DECIMAL(18,2), "
+    "debt_balance DECIMAL(18,2), interest DECIMAL(18,2), debt DECIMAL(18,2)"
+)
+
+
+def _private_url(prefix: str) -> str:
+    import uuid
+
+    from fieldmill.sources.jdbc import private_database_url
+
+    return private_database_url(f"{prefix}_{uuid.uuid4().hex[:8]}")
+
+
+def loan_totals_typed_reload(spark: SparkSession, folder: str, runs: int = 2) -> DataFrame:
+    """Each run drops the table, recreates it with declared types and loads the totals."""
+    from fieldmill.sources.jdbc import jdbc_read, typed_reload
+
+    url = _private_url("loans")
+    totals = typed_totals(scenario_totals(_schedules(spark, folder)))
+    for _ in range(runs):
+        typed_reload(totals, url, "loan_totals", TOTALS_DDL)
+    return typed_totals(jdbc_read(spark, url, "loan_totals"))
+
+
+def loan_totals_append(spark: SparkSession, folder: str, runs: int = 2) -> DataFrame:
+    """Each run appends the totals; the first creates the table from the rows' own types."""
+    from fieldmill.sources.jdbc import jdbc_append, jdbc_read
+
+    url = _private_url("loans")
+    totals = typed_totals(scenario_totals(_schedules(spark, folder)))
+    for _ in range(runs):
+        jdbc_append(totals, url, "loan_totals")
+    return jdbc_read(spark, url, "loan_totals")

@@ -395,3 +395,97 @@ def top_campaigns_by_revenue_monthly_query(spark: SparkSession, folder: str) ->
 
 def ad_events_dedup_query(spark: SparkSession, folder: str) -> DataFrame:
     return events_dedup(_t(spark, folder, "ad_events"))
+
+
+# ---------------------------------------------------------------------------------------
+# Incremental counters and the event lake
+# ---------------------------------------------------------------------------------------
+
+
+def lake_rows(events: DataFrame) -> DataFrame:
+    """Event rows as stored in the lake: every column plus ``event_date`` (UTC date of ts)."""
+    return events.select(*EVENT_COLUMNS, F.to_date("ts").alias("event_date"))
+
+
+def load_events_to_lake(events: DataFrame, path: str) -> None:
+    """Load a batch of events, replacing only the dates it contains; one row per event id,
+    the earliest delivery kept."""
+    from fieldmill.sources.lake import partitioned_load
+
+    partitioned_load(lake_rows(events), path, "event_date", ["event_id"], ["received_at"])
+
+
+class RollupStore:
+    """Advertiser counters kept current from new campaigns and sales without recounting.
+
+    Folder layout under ``root``: ``counters`` (the advertiser table with ``num_campaigns``
+    and ``total_sales``), ``applied_campaigns`` (campaign_id, advertiser_id) and
+    ``applied_sales`` (event_id, campaign_id, revenue) - the record of what was counted.
+    New rows already recorded are skipped, so applying the same rows again changes nothing.
+    A sale whose campaign is not known yet is recorded and counted once the campaign
+    arrives. One writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def counters(self) -> DataFrame:
+        return self.spark.read.parquet(self._path("counters"))
+
+    def build(self, advertisers: DataFrame, campaigns: DataFrame, events: DataFrame) -> DataFrame:
+        """Count everything from scratch and record what was counted."""
+        from fieldmill.session import cut_lineage
+
+        camps = campaigns.dropDuplicates(["campaign_id"]).select("campaign_id", "advertiser_id")
+        s = sales(events).select("event_id", "campaign_id", "revenue")
+        counted = cut_lineage(advertiser_rollups(advertisers, campaigns, events))
+        counted.write.mode("overwrite").parquet(self._path("counters"))
+        camps.write.mode("overwrite").parquet(self._path("applied_campaigns"))
+        s.write.mode("overwrite").parquet(self._path("applied_sales"))
+        return self.counters()
+
+    def refresh(self, advertisers: DataFrame, new_campaigns: DataFrame, new_events: DataFrame) -> DataFrame:
+        """Apply only rows not yet recorded and update the counters of the advertisers involved."""
+        from fieldmill.session import cut_lineage
+
+        known_c = self.spark.read.parquet(self._path("applied_campaigns"))
+        known_s = self.spark.read.parquet(self._path("applied_sales"))
+        fresh_c = (
+            new_campaigns.dropDuplicates(["campaign_id"]).select("campaign_id", "advertiser_id")
+            .join(known_c.select("campaign_id"), "campaign_id", "left_anti")
+        )
+        fresh_s = sales(new_events).select("event_id", "campaign_id", "revenue").join(
+            known_s.select("event_id"), "event_id", "left_anti"
+        )
+        fresh_c, fresh_s = cut_lineage(fresh_c), cut_lineage(fresh_s)
+        owners = known_c.unionByName(fresh_c).filter(F.col("advertiser_id").isNotNull())
+        # New sales of any known campaign, plus recorded sales whose campaign just arrived.
+        new_sales = sales_per_campaign(fresh_s).join(owners, "campaign_id", "inner")
+        late_owner = sales_per_campaign(known_s).join(
+            fresh_c.filter(F.col("advertiser_id").isNotNull()), "campaign_id", "inner"
+        )
+        delta_sales = new_sales.unionByName(late_owner).groupBy("advertiser_id").agg(F.sum("revenue").alias("d_sales"))
+        delta_count = campaign_counts(fresh_c).withColumnRenamed("num_campaigns", "d_count")
+        old = self.counters().select("advertiser_id", "num_campaigns", "total_sales")
+        updated = (
+            advertisers.select(*ADVERTISER_COLUMNS)
+            .join(old, "advertiser_id", "left")
+            .join(delta_count, "advertiser_id", "left")
+            .join(delta_sales, "advertiser_id", "left")
+            .select(
+                *ADVERTISER_COLUMNS,
+                (F.coalesce("num_campaigns", F.lit(0)) + F.coalesce("d_count", F.lit(0))).cast("bigint").alias(
+                    "num_campaigns"
+                ),
+                zero_money(zero_money(F.col("total_sales")) + zero_money(F.col("d_sales"))).alias("total_sales"),
+            )
+        )
+        updated = cut_lineage(updated)
+        updated.write.mode("overwrite").parquet(self._path("counters"))
+        fresh_c.write.mode("append").parquet(self._path("applied_campaigns"))
+        fresh_s.write.mode("append").parquet(self._path("applied_sales"))
+        return self.counters()

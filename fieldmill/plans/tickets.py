@@ -575,3 +575,23 @@ def ticket_log_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def ticket_duration_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     return duration_quantiles(_log(spark, folder))
+
+
+def stage_log_in_database(
+    spark: SparkSession, log: DataFrame, url: str, table: str = "ticket_log", partitions: int | None = None
+) -> DataFrame:
+    """Replace ``table`` with the change log, then read it back in parallel ranges of objectid."""
+    from fieldmill.sources.jdbc import jdbc_overwrite, jdbc_read_partitioned
+
+    jdbc_overwrite(log.select("objectid", "restime", "fieldname", "fieldvalue"), url, table)
+    n = partitions or spark.sparkContext.defaultParallelism
+    return jdbc_read_partitioned(spark, url, table, "objectid", n)
+
+
+def ticket_log_jdbc_stage(spark: SparkSession, folder: str) -> DataFrame:
+    import uuid
+
+    from fieldmill.sources.jdbc import private_database_url
+
+    url = private_database_url(f"tickets_{uuid.uuid4().hex[:8]}")
+    return stage_log_in_database(spark, _log(spark, folder), url)
