@@ -108,3 +108,19 @@ SELECT event_id, arg_min(ts, received_at) AS ts, min(received_at) AS received_at
        CAST(epoch(min(received_at)) - epoch(arg_min(ts, received_at)) AS BIGINT) AS lateness_s
 FROM ad_events GROUP BY event_id
 """
+
+AD_EVENTS_LAKE_SQL = f"""
+SELECT event_id, ts, received_at, shopper_id, campaign_id, event_type, product_id, revenue,
+       CAST(timezone('UTC', ts) AS DATE) AS event_date
+FROM ({AD_EVENTS_DEDUP_SQL})
+"""
+
+CAMPAIGN_HOURLY_CLICKS_SQL = f"""
+WITH {_UNIQUE}
+SELECT campaign_id, CAST(timezone('UTC', time_bucket(INTERVAL 1 HOUR, ts)) AS TIMESTAMP) AS window_start,
+       CAST(timezone('UTC', time_bucket(INTERVAL 1 HOUR, ts)) AS TIMESTAMP) + INTERVAL 1 HOUR AS window_end,
+       count(*) FILTER (WHERE lower(event_type) = 'click') AS clicks,
+       count(*) FILTER (WHERE lower(event_type) = 'purchase') AS purchases,
+       CAST(coalesce(sum(revenue) FILTER (WHERE lower(event_type) = 'purchase'), 0) AS DECIMAL(18,2)) AS revenue
+FROM u WHERE lower(event_type) IN ('click', 'purchase') GROUP BY ALL
+"""

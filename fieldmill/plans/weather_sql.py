@@ -79,3 +79,21 @@ SELECT City, 'Weather in ' || City || ' ' || chr(10) || 'Yandex: ' || coalesce(y
   || coalesce(ot, 'no data') AS message
 FROM c
 """
+
+WEATHER_STREAM_DEDUP_SQL = f"""
+WITH {_READINGS}
+SELECT Service, City, Date_time, Temperature, response_id FROM r
+"""
+
+WEATHER_STREAM_HOURLY_AVG_SQL = f"""
+WITH {_READINGS}
+SELECT City, Service, time_bucket(INTERVAL 1 HOUR, Date_time) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, Date_time) + INTERVAL 1 HOUR AS window_end, count(*) AS readings,
+       avg(Temperature) AS avg_temp, min(Temperature) AS min_temp, max(Temperature) AS max_temp
+FROM r GROUP BY ALL
+"""
+
+WEATHER_STREAM_ROUTE_SQL = f"""
+SELECT response_id, Service, City, Date_time, Temperature, coalesce(route, 'quarantine') AS route
+FROM ({WEATHER_ROUTE_SQL})
+"""
