@@ -51,6 +51,6 @@ WITH {_UNIQUE}
 SELECT loan_id, scenario, CAST(year(payment_date) AS INTEGER) AS year, count(*) AS payments,
        CAST(sum(interest_payment) AS DECIMAL(18,2)) AS interest_paid,
        CAST(sum(principal_payment) AS DECIMAL(18,2)) AS principal_paid,
-       arg_max(debt_balance, payment_no) AS year_end_balance
+       (array_agg(debt_balance ORDER BY payment_no DESC))[1] AS year_end_balance
 FROM u GROUP BY ALL
 """
