@@ -14,6 +14,10 @@ the order column):
 
 The result equals the single-window scan exactly. Without ``block`` the plain window is
 used, which is right when a key's size is bounded (a spreadsheet sheet, a loan plan).
+
+Give block columns that are never null (wrap them in ``coalesce``): for a nullable join key
+Spark adds a null filter to one side only, and the two otherwise identical shuffles of the
+input can then no longer be shared - the input would be read and shuffled twice.
 """
 
 from __future__ import annotations

@@ -56,7 +56,9 @@ def _field() -> Column:
 
 
 def _block(seconds: Column) -> Column:
-    return F.floor(seconds / F.lit(BLOCK_SECONDS))
+    # Never null: a nullable join key would make Spark add a null filter to one side only,
+    # and the two identical shuffles of the ordered scan could no longer be shared.
+    return F.coalesce(F.floor(seconds / F.lit(BLOCK_SECONDS)), F.lit(0).cast("bigint"))
 
 
 # ---------------------------------------------------------------------------------------
@@ -397,7 +399,9 @@ def quality_report(log: DataFrame, file_order: Sequence[str]) -> DataFrame:
         .agg(F.count_if(F.col("k") >= 2).alias("conflicts"))
     )
     position_block = [*file_order[:-1], "_pos_blk"]
-    positioned = log.withColumn("_pos_blk", F.floor(F.col(file_order[-1]) / F.lit(1 << 16)))
+    positioned = log.withColumn(
+        "_pos_blk", F.coalesce(F.floor(F.col(file_order[-1]) / F.lit(1 << 16)), F.lit(0).cast("bigint"))
+    )
     scanned = ordered_scan(
         positioned, ["objectid"], file_order, [Scan.max_before("_max_before", "restime")], block=position_block
     )
