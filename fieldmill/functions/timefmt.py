@@ -45,3 +45,12 @@ def month_start(ts: Column) -> Column:
 def whole_seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end`` (both timestamps)."""
     return F.unix_seconds(end) - F.unix_seconds(start)
+
+
+def load_time(now: dt.datetime | None = None, nearest: bool = False) -> Column:
+    """The load time stamped on rows: ``now`` (default: the current time) cut to the
+    second, or rounded to the nearest second with ``nearest=True``."""
+    ts = F.current_timestamp() if now is None else F.lit(now)
+    if nearest:
+        return F.timestamp_seconds(F.round(F.unix_micros(ts) / F.lit(1_000_000.0)).cast("bigint"))
+    return F.date_trunc("second", ts)

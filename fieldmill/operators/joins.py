@@ -40,3 +40,13 @@ def left_join_skipping_null_keys(fact: DataFrame, dim: DataFrame, on: Sequence[s
         *fact.columns, *[F.lit(None).cast(dim.schema[c].dataType).alias(c) for c in extra]
     )
     return keyed.unionByName(unkeyed)
+
+
+def embed_dimension(
+    fact: DataFrame, dim: DataFrame, on: Sequence[str], cols: Sequence[str], max_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
+    """Copy ``cols`` of a dimension onto every fact row (left join); the dimension is
+    broadcast when its checked size allows, and null fact keys never enter the join."""
+    on = list(on)
+    side = broadcast_if_small(dim.select(*on, *cols), max_rows)
+    return left_join_skipping_null_keys(fact, side, on)

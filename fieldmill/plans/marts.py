@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldmill.functions.timefmt import month_start, whole_seconds_between
-from fieldmill.operators.joins import broadcast_if_small, left_join_skipping_null_keys
+from fieldmill.operators.joins import broadcast_if_small, embed_dimension, left_join_skipping_null_keys
 
 MONEY = "decimal(18,2)"
 EVENT_COLUMNS = ["event_id", "ts", "received_at", "shopper_id", "campaign_id", "event_type", "product_id", "revenue"]
@@ -109,11 +109,9 @@ def country_key(c: Column) -> Column:
 
 def shopper_country_embed(shoppers: DataFrame, countries: DataFrame) -> DataFrame:
     """Shoppers with ``country_key``, ``country_name`` and ``region_name`` copied on."""
-    dim = broadcast_if_small(
-        countries.select(F.col("country_code").alias("country_key"), "country_name", "region_name")
-    )
+    dim = countries.select(F.col("country_code").alias("country_key"), "country_name", "region_name")
     keyed = shoppers.withColumn("country_key", country_key(F.col("country_code")))
-    return keyed.join(dim, "country_key", "left").select(
+    return embed_dimension(keyed, dim, ["country_key"], ["country_name", "region_name"]).select(
         "shopper_id", "full_name", "email", "country_code", "signup_at", "country_key", "country_name", "region_name"
     )
 
@@ -143,11 +141,18 @@ def sales_with_advertiser_name(events: DataFrame, campaigns: DataFrame, advertis
 SALES_COUNTRY_VIEW = "sales_shopper_country"
 
 
-def register_sales_country_view(events: DataFrame, shoppers: DataFrame, countries: DataFrame) -> str:
-    """Register the sales-shopper-country join as a named view for reuse; returns its name."""
+def register_sales_country_view(
+    events: DataFrame, shoppers: DataFrame, countries: DataFrame, cache: bool = False
+) -> str:
+    """Register the sales-shopper-country join as a named view for reuse; returns its name.
+
+    ``cache=True`` also materialises it (memory, then disk) for several reports in a row.
+    """
     embedded = shopper_country_embed(shoppers, countries).select("shopper_id", "country_name", "region_name")
     s = sales(events).select("event_id", "ts", "shopper_id", "campaign_id", "revenue")
     left_join_skipping_null_keys(s, embedded, ["shopper_id"]).createOrReplaceTempView(SALES_COUNTRY_VIEW)
+    if cache:
+        events.sparkSession.catalog.cacheTable(SALES_COUNTRY_VIEW)
     return SALES_COUNTRY_VIEW
 
 

@@ -26,9 +26,18 @@ def null_counts(df: DataFrame) -> DataFrame:
     return wide.unpivot([], df.columns, "col_name", "null_count")
 
 
-def complete_rows(df: DataFrame) -> DataFrame:
-    """Rows without a null in any column (empty strings and NaN text stay)."""
-    return df.na.drop(how="any")
+def complete_rows(df: DataFrame, strict: bool = False) -> DataFrame:
+    """Rows without a null in any column (empty strings and NaN text stay).
+
+    ``strict=True`` also drops rows with an empty or NaN-text cell (see ``is_missing``).
+    """
+    if not strict:
+        return df.na.drop(how="any")
+    any_missing = None
+    for c in df.columns:
+        cond = is_missing(c)
+        any_missing = cond if any_missing is None else any_missing | cond
+    return df.filter(~any_missing)
 
 
 def dedup_casefold(df: DataFrame, text_cols: list[str] = TEXT_COLUMNS) -> DataFrame:

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from fieldmill.operators.keyed import one_per_key, path_exists
 from fieldmill.session import cut_lineage
 
+#: Target rows per written file; a partition with more rows is split over several files.
+ROWS_PER_FILE = 1_000_000
+
 
 def partitioned_load(
     batch: DataFrame, path: str, partition_col: str, keys: Sequence[str], order: Sequence[str]
@@ -32,9 +35,24 @@ def partitioned_load(
     merged = one_per_key(merged, keys, order)
     # The write replaces files this plan reads, so continue from a reliable checkpoint.
     merged = cut_lineage(merged)
+    merged = spread_by_partition(merged, partition_col, keys)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
     )
+
+
+def spread_by_partition(df: DataFrame, partition_col: str, keys: Sequence[str], rows_per_file: int = ROWS_PER_FILE):
+    """Shuffle so each partition value is written by a few tasks, each holding about
+    ``rows_per_file`` rows: few files per folder, and no single task for a huge day.
+
+    Rows of one value are spread over ``k`` tasks by a hash of ``keys``; ``k`` comes from the
+    average rows per value (one small aggregate over an already materialised frame).
+    """
+    stats = df.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(partition_col).alias("d")).first()
+    per_value = stats["n"] / max(1, stats["d"])
+    k = max(1, min(4096, int(-(-per_value // rows_per_file))))
+    salt = F.pmod(F.xxhash64(*keys), F.lit(k))
+    return df.repartition(partition_col, salt)

@@ -142,7 +142,8 @@ def stream_events_to_lake(events: DataFrame, lake: str, checkpoint: str, availab
         if path_exists(spark, lake):
             stored = spark.read.parquet(lake).select("event_date", "event_id")
             rows = rows.join(stored, ["event_date", "event_id"], "left_anti")
-        rows.write.mode("append").partitionBy("event_date").parquet(lake)
+        # One file per date and batch (a batch is bounded by its trigger).
+        rows.repartition("event_date").write.mode("append").partitionBy("event_date").parquet(lake)
 
     return _for_each_batch(events, load, checkpoint, available_now)
 

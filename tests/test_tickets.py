@@ -60,3 +60,16 @@ def test_history_all_fields(f4):
     got = dict(tickets.history_all_fields(tl, "2023-01-12").collect())
     assert got[2] == " 11-01-2023 22:29,  -> L1. \r\n 11-01-2023 23:29, Отложен -> L1. "
     assert got[1].count("\r\n") == 4
+
+
+def test_spine_join_multiplies_rows(spark):
+    # Two status values and two group values in one second give four rows.
+    rows = [(7, 100, "Status", "a"), (7, 100, "status", "b"), (7, 100, "GNAME2", "x"), (7, 100, "gname2", "y")]
+    out = tickets.spine_join(spark.createDataFrame(rows, LOG_SCHEMA)).collect()
+    assert len(out) == 4 and {r.Destination for r in out} == {1}
+
+
+def test_same_second_conflict_takes_greatest_value(f4, spark):
+    rows = F4_ROWS + [(3, 1673476140, "Status", "Назначен"), (3, 1673476140, "Status", "Закрыт")]
+    tl = {(r.Tiket, r.Status) for r in tickets.timeline(spark.createDataFrame(rows, LOG_SCHEMA)).collect()}
+    assert (3, "Назначен") in tl
