@@ -36,9 +36,16 @@ def event_kind(kind: str) -> Column:
     return F.lower(F.col("event_type")) == F.lit(kind)
 
 
+#: Which copy of a repeated delivery is kept: the earliest arrival, then the smallest values
+#: column by column (nulls first). Copies normally agree; this makes the choice explicit.
+COPY_ORDER = ["received_at", "ts", "shopper_id", "campaign_id", "event_type", "product_id", "revenue"]
+
+
 def unique_events(events: DataFrame) -> DataFrame:
-    """One row per event id (copies of a delivery agree on everything but arrival time)."""
-    return events.dropDuplicates(["event_id"])
+    """One row per event id: the copy that arrived first."""
+    from fieldmill.operators.keyed import one_per_key
+
+    return one_per_key(events.select(*EVENT_COLUMNS), ["event_id"], COPY_ORDER)
 
 
 def sales(events: DataFrame) -> DataFrame:

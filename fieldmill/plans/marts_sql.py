@@ -1,7 +1,12 @@
 """Reference SQL (DuckDB dialect) for the marketing marts, over views named like the tables."""
 
-_UNIQUE = "u AS (SELECT DISTINCT ON (event_id) * FROM ad_events)"
-_SALES = "s AS (SELECT DISTINCT ON (event_id) * FROM ad_events WHERE lower(event_type) = 'purchase')"
+# The copy kept per event id: earliest arrival, then the other columns in order, nulls first.
+_COPY_ORDER = "event_id, received_at NULLS FIRST, ts NULLS FIRST, shopper_id NULLS FIRST, campaign_id NULLS FIRST, event_type NULLS FIRST, product_id NULLS FIRST, revenue NULLS FIRST"
+_UNIQUE = f"u AS (SELECT DISTINCT ON (event_id) * FROM ad_events ORDER BY {_COPY_ORDER})"
+_SALES = (
+    "s AS (SELECT DISTINCT ON (event_id) * FROM ad_events WHERE lower(event_type) = 'purchase' "
+    f"ORDER BY {_COPY_ORDER})"
+)
 
 ADVERTISER_ROLLUPS_SQL = f"""
 WITH {_SALES},
@@ -100,13 +105,11 @@ SELECT month, CAST(row_number() OVER (PARTITION BY month ORDER BY revenue DESC,
 FROM m QUALIFY position <= 10
 """
 
-AD_EVENTS_DEDUP_SQL = """
-SELECT event_id, arg_min(ts, received_at) AS ts, min(received_at) AS received_at,
-       arg_min(shopper_id, received_at) AS shopper_id, arg_min(campaign_id, received_at) AS campaign_id,
-       arg_min(event_type, received_at) AS event_type, arg_min(product_id, received_at) AS product_id,
-       arg_min(revenue, received_at) AS revenue, count(*) AS deliveries,
-       CAST(epoch(min(received_at)) - epoch(arg_min(ts, received_at)) AS BIGINT) AS lateness_s
-FROM ad_events GROUP BY event_id
+AD_EVENTS_DEDUP_SQL = f"""
+WITH {_UNIQUE}, n AS (SELECT event_id, count(*) AS deliveries FROM ad_events GROUP BY 1)
+SELECT u.event_id, ts, received_at, shopper_id, campaign_id, event_type, product_id, revenue, deliveries,
+       CAST(epoch(received_at) - epoch(ts) AS BIGINT) AS lateness_s
+FROM u JOIN n USING (event_id)
 """
 
 AD_EVENTS_LAKE_SQL = f"""

@@ -1,5 +1,8 @@
 """Reference SQL (DuckDB dialect) for the weather reports, over a view ``weather_responses``."""
 
+# The copy kept per response id: the one that landed first, then the other columns, nulls first.
+_COPY_ORDER = "landed_at NULLS FIRST, service NULLS FIRST, city NULLS FIRST, fetched_at NULLS FIRST, payload NULLS FIRST"
+
 _PARSED = """
   o AS (
     SELECT response_id, service AS Service, city AS City, landed_at,
@@ -12,21 +15,22 @@ _PARSED = """
       CASE WHEN service = 'OpenWeather' AND json_valid(payload)
                 AND json_type(payload, '$.dt') IN ('BIGINT', 'UBIGINT')
              THEN make_timestamp(CAST(json_extract(payload, '$.dt') AS BIGINT) * 1000000)
-           ELSE CAST(timezone('UTC', fetched_at) AS TIMESTAMP) END AS Date_time
+           ELSE CAST(timezone('UTC', fetched_at) AS TIMESTAMP) END AS Date_time,
+      row_number() OVER (PARTITION BY response_id ORDER BY """ + _COPY_ORDER + """) AS copy_rank
     FROM weather_responses
   )"""
 
 WEATHER_OBSERVATIONS_SQL = f"""
 WITH {_PARSED}
-SELECT DISTINCT ON (response_id) response_id, Service, City, Date_time, Temperature, Temperature IS NOT NULL AS usable
-FROM o
+SELECT response_id, Service, City, Date_time, Temperature, Temperature IS NOT NULL AS usable
+FROM o WHERE copy_rank = 1
 """
 
 WEATHER_ROUTE_SQL = f"""
 WITH {_PARSED}
-SELECT DISTINCT ON (response_id) response_id, Service, City, Date_time, Temperature,
+SELECT response_id, Service, City, Date_time, Temperature,
   CASE WHEN trunc(Temperature) >= 15 THEN 'warm' WHEN trunc(Temperature) < 15 THEN 'cold' END AS route
-FROM o
+FROM o WHERE copy_rank = 1
 """
 
 _READINGS = f"""{_PARSED},
@@ -66,7 +70,7 @@ FROM g WHERE gap_start IS NOT NULL AND (epoch_us(gap_end) - epoch_us(gap_start))
 
 WEATHER_MESSAGES_SQL = f"""
 WITH {_PARSED},
-  u AS (SELECT DISTINCT ON (response_id) * FROM o WHERE Temperature IS NOT NULL),
+  u AS (SELECT * FROM o WHERE copy_rank = 1 AND Temperature IS NOT NULL),
   l AS (SELECT City, Service, arg_max(Temperature, (Date_time, response_id)) AS t, max(Date_time) AS d FROM u GROUP BY ALL),
   c AS (SELECT City,
           max(CAST(t AS VARCHAR)) FILTER (WHERE Service = 'Yandex') AS y,
