@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldmill.functions.text import recode
-from fieldmill.functions.timefmt import as_date_literal, display_time, epoch_to_time, seconds_to_hours
+from fieldmill.functions.timefmt import display_time, epoch_to_time, seconds_to_hours
 from fieldmill.operators.scan import Scan, ordered_scan
 
 # Status abbreviations used in history texts: full Cyrillic status -> short code

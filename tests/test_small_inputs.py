@@ -125,3 +125,19 @@ def test_weather_readings(spark):
     got = {r.response_id: (r.Temperature, r.route) for r in obs.withColumn("route", weather.route(obs)).collect()}
     assert got == {1: (15.0, "warm"), 2: (16.0, "warm"), 3: (14.99, "cold"), 4: (-0.9, "cold"), 5: (None, None),
                    6: (None, None)}
+
+
+def test_daily_retries_then_reports():
+    from fieldmill.plans.daily import _with_retries
+
+    calls = []
+
+    def flaky():
+        calls.append(1)
+        if len(calls) < 2:
+            raise RuntimeError("transient")
+        return "done"
+
+    assert _with_retries(flaky, retries=2, wait_seconds=0) == (2, "done", None)
+    attempts, result, error = _with_retries(lambda: 1 / 0, retries=1, wait_seconds=0)
+    assert (attempts, result) == (2, None) and "ZeroDivisionError" in error
