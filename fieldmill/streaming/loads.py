@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fieldmill.operators.joins import broadcast_if_small
 from fieldmill.operators.keyed import keyed_append, one_per_key, path_exists
 
 MONEY = "decimal(18,2)"
@@ -227,7 +228,7 @@ def stream_ticket_history(
             rows = rows.join(spark.read.parquet(raw_path).select(row_id), row_id, "left_anti")
         rows.write.mode("append").parquet(raw_path)
         raw = spark.read.parquet(raw_path)
-        touched = batch.select("objectid").distinct()
+        touched = broadcast_if_small(batch.select("objectid").distinct())
         rebuilt = history_text(timeline(raw.join(touched, "objectid", "left_semi")), today)
         # A replayed batch rebuilds from the version before it, never from its own output.
         previous = latest_version(spark, f"{root}/history", below=batch_id)
