@@ -134,3 +134,24 @@ def test_timeline_independent_of_partitioning(spark, folder):
 def test_no_python_in_plans(spark, folder, build):
     plan = build(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+@pytest.mark.parametrize(
+    "build",
+    [
+        lambda s, f: tickets.timeline(read_table(s, f, "ticket_changes")),
+        lambda s, f: tickets.history_text(tickets.timeline(read_table(s, f, "ticket_changes")), "2024-01-01"),
+        lambda s, f: tickets.quality_report(
+            read_table(s, f, "ticket_changes").select(
+                "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row_index")
+            ),
+            ["_file", "_row_index"],
+        ),
+        lambda s, f: staff.fill_down(read_table(s, f, "staff_rows")),
+        lambda s, f: marts.top_campaigns_by_revenue_monthly(read_table(s, f, "ad_events")),
+    ],
+)
+def test_no_single_partition_window_over_rows(spark, folder, build):
+    """Per-key windows only: no step gathers a whole input into one partition."""
+    plan = build(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "SinglePartition" not in plan
