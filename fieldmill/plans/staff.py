@@ -124,3 +124,37 @@ def read_staff_workbooks(spark: SparkSession, path: str) -> DataFrame:
     from fieldmill.sources.workbook import workbook_scan
 
     return workbook_scan(spark, path, _parse_datatype_string(STAFF_SCHEMA))
+
+
+#: Functional dependencies the normal forms rely on: determinant -> dependent columns.
+DEPENDENCIES = {
+    "Job_Code": ["Job"],
+    "City_code": ["Home_city"],
+    "Employee_ID": ["Name", "City_code"],
+}
+
+
+def dependency_violations(rows: DataFrame, dependencies: dict[str, list[str]] = DEPENDENCIES) -> DataFrame:
+    """Determinant values that map to more than one value of their dependent columns after
+    the fill (for example one job code spelled two ways), with the variants found (as JSON
+    objects, sorted, joined by ' | ').
+
+    These are the rows that make a normal-form relation hold more than one row per key.
+    """
+    filled = fill_down(rows).filter(F.col("Employee_ID").isNotNull())
+    out = None
+    for key, deps in dependencies.items():
+        variant = F.to_json(F.struct(*[F.col(c) for c in deps]), {"ignoreNullFields": "false"})
+        found = (
+            filled.filter(F.col(key).isNotNull())
+            .groupBy(F.col(key).cast("string").alias("key_value"))
+            .agg(F.count_distinct(variant).alias("variants"), F.array_join(F.array_sort(F.collect_set(variant)), " | ").alias("values"))
+            .filter(F.col("variants") > 1)
+            .select(F.lit(f"{key} -> {', '.join(deps)}").alias("dependency"), "key_value", "variants", "values")
+        )
+        out = found if out is None else out.unionByName(found)
+    return out
+
+
+def staff_dependency_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return dependency_violations(_rows(spark, folder))

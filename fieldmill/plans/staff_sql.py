@@ -40,3 +40,18 @@ UNION ALL SELECT DISTINCT 'employee', Employee_ID, Name, NULL, NULL, City_code,
 UNION ALL SELECT DISTINCT 'job', NULL, NULL, Job_Code, Job, NULL, NULL FROM g
 UNION ALL SELECT DISTINCT 'city', NULL, NULL, NULL, NULL, City_code, Home_city FROM g
 """
+
+STAFF_DEPENDENCY_VIOLATIONS_SQL = f"""
+WITH {_FILLED}, g AS (SELECT * FROM f WHERE Employee_ID IS NOT NULL),
+  v AS (
+    SELECT 'Job_Code -> Job' AS dependency, Job_Code AS key_value, to_json({{'Job': Job}}) AS val FROM g
+    WHERE Job_Code IS NOT NULL
+    UNION ALL
+    SELECT 'City_code -> Home_city', CAST(City_code AS VARCHAR), to_json({{'Home_city': Home_city}}) FROM g
+    WHERE City_code IS NOT NULL
+    UNION ALL
+    SELECT 'Employee_ID -> Name, City_code', Employee_ID, to_json({{'Name': Name, 'City_code': City_code}}) FROM g
+  )
+SELECT dependency, key_value, count(DISTINCT val) AS variants, array_to_string(list_sort(list(DISTINCT val)), ' | ') AS "values"
+FROM v GROUP BY ALL HAVING count(DISTINCT val) > 1
+"""

@@ -101,3 +101,8 @@ WEATHER_STREAM_ROUTE_SQL = f"""
 SELECT response_id, Service, City, Date_time, Temperature, coalesce(route, 'quarantine') AS route
 FROM ({WEATHER_ROUTE_SQL})
 """
+
+WEATHER_ROUTE_DAILY_COUNTS_SQL = f"""
+SELECT City, CAST(Date_time AS DATE) AS day, coalesce(route, 'quarantine') AS route, count(*) AS observations
+FROM ({WEATHER_ROUTE_SQL}) GROUP BY ALL
+"""
