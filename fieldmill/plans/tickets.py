@@ -585,13 +585,24 @@ def ticket_duration_quantiles_approx(spark: SparkSession, folder: str) -> DataFr
 
 
 def stage_log_in_database(
-    spark: SparkSession, log: DataFrame, url: str, table: str = "ticket_log", partitions: int | None = None
+    spark: SparkSession,
+    log: DataFrame,
+    url: str,
+    table: str = "ticket_log",
+    partitions: int | None = None,
+    split: str = "ranges",
 ) -> DataFrame:
-    """Replace ``table`` with the change log, then read it back in parallel ranges of objectid."""
-    from fieldmill.sources.jdbc import jdbc_overwrite, jdbc_read_partitioned
+    """Replace ``table`` with the change log, then read it back in parallel.
+
+    ``split="ranges"`` reads ranges of objectid; ``split="remainders"`` reads remainders of
+    restime, which spreads one very busy ticket over all partitions.
+    """
+    from fieldmill.sources.jdbc import jdbc_overwrite, jdbc_read_by_remainder, jdbc_read_partitioned
 
     jdbc_overwrite(log.select("objectid", "restime", "fieldname", "fieldvalue"), url, table)
     n = partitions or spark.sparkContext.defaultParallelism
+    if split == "remainders":
+        return jdbc_read_by_remainder(spark, url, table, "restime", n)
     return jdbc_read_partitioned(spark, url, table, "objectid", n)
 
 

@@ -68,3 +68,19 @@ def jdbc_read_partitioned(
 def private_database_url(name: str) -> str:
     """URL of an in-process Derby database that only this JVM sees (created on first use)."""
     return f"jdbc:derby:memory:{name};create=true"
+
+
+def jdbc_read_by_remainder(
+    spark: SparkSession, url: str, table: str, column: str, num_partitions: int, **options: str
+) -> DataFrame:
+    """Read ``table`` in ``num_partitions`` parallel queries, one per remainder of an
+    integer ``column`` (plus one for nulls).
+
+    Unlike ranges of a key, remainders of a busy column (for example a time in seconds)
+    spread the rows of one hot key over every partition.
+    """
+    quoted = '"' + column.replace('"', '""') + '"'
+    predicates = [f"MOD({quoted}, {num_partitions}) = {i}" for i in range(num_partitions)]
+    predicates += [f"{quoted} IS NULL"]
+    props = {"url": url, **options}
+    return spark.read.jdbc(url, table, predicates=predicates, properties=props)
