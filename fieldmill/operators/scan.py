@@ -171,3 +171,19 @@ def ordered_scan(
             outputs[s.out] = F.greatest(local, b)
     result = joined.withColumns(outputs)
     return result.drop(*values, *carried)
+
+
+def fill_forward(
+    df: DataFrame, cols: Sequence[str], order: str, keys: Sequence[str] = (), block_rows: int = 1 << 20
+) -> DataFrame:
+    """Replace nulls in ``cols`` with the nearest earlier non-null value along ``order``
+    (an increasing row position), within ``keys`` or across the whole table when there are
+    none. Rows are scanned in blocks of ``block_rows`` positions, so even a keyless fill never
+    puts the table into one task; leading nulls stay null."""
+    blk = F.coalesce(F.floor(F.col(order) / F.lit(block_rows)), F.lit(0).cast("bigint"))
+    staged = df.withColumn("_fill_blk", blk)
+    scans = [Scan.last(f"_fill_{i}", c) for i, c in enumerate(cols)]
+    filled = ordered_scan(staged, list(keys), [order], scans, block=["_fill_blk"])
+    return filled.withColumns({c: F.col(f"_fill_{i}") for i, c in enumerate(cols)}).drop(
+        "_fill_blk", *[f"_fill_{i}" for i in range(len(cols))]
+    ).select(*df.columns)

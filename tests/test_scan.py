@@ -42,3 +42,17 @@ def test_blocked_scan_equals_single_window(spark, data):
     expected = sorted(map(tuple, _expected(df).collect()))
     assert sorted(map(tuple, blocked.collect())) == expected
     assert sorted(map(tuple, plain.collect())) == expected
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.integers(-3, 3)), min_size=1, max_size=60))
+def test_keyless_fill_in_blocks_equals_one_window(spark, values):
+    from fieldmill.operators.scan import fill_forward
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "pos long, v int")
+    got = sorted(map(tuple, fill_forward(df, ["v"], "pos", block_rows=5).collect()))
+    expected, last = [], None
+    for i, v in enumerate(values):
+        last = v if v is not None else last
+        expected.append((i, last))
+    assert got == expected
