@@ -239,31 +239,20 @@ TOTALS_DDL = (
 )
 
 
-def _private_url(prefix: str) -> str:
-    import uuid
-
-    from fieldmill.sources.jdbc import private_database_url
-
-    return private_database_url(f"{prefix}_{uuid.uuid4().hex[:8]}")
-
-
-def loan_totals_typed_reload(spark: SparkSession, folder: str, runs: int = 2) -> DataFrame:
-    """Each run drops the table, recreates it with declared types and loads the totals."""
+def loan_totals_typed_reload(spark: SparkSession, folder: str, url: str, table: str = "loan_totals") -> DataFrame:
+    """Drop ``table`` in the database at ``url``, recreate it with declared types and load the
+    totals; rerunning never duplicates rows. Returns the table as read back."""
     from fieldmill.sources.jdbc import jdbc_read, typed_reload
 
-    url = _private_url("loans")
     totals = typed_totals(scenario_totals(_schedules(spark, folder)))
-    for _ in range(runs):
-        typed_reload(totals, url, "loan_totals", TOTALS_DDL)
-    return typed_totals(jdbc_read(spark, url, "loan_totals"))
+    typed_reload(totals, url, table, TOTALS_DDL)
+    return typed_totals(jdbc_read(spark, url, table))
 
 
-def loan_totals_append(spark: SparkSession, folder: str, runs: int = 2) -> DataFrame:
-    """Each run appends the totals; the first creates the table from the rows' own types."""
+def loan_totals_append(spark: SparkSession, folder: str, url: str, table: str = "loan_totals") -> DataFrame:
+    """Append the totals to ``table`` in the database at ``url``, creating it from the rows'
+    own types when absent. Returns the table as read back."""
     from fieldmill.sources.jdbc import jdbc_append, jdbc_read
 
-    url = _private_url("loans")
-    totals = typed_totals(scenario_totals(_schedules(spark, folder)))
-    for _ in range(runs):
-        jdbc_append(totals, url, "loan_totals")
-    return jdbc_read(spark, url, "loan_totals")
+    jdbc_append(typed_totals(scenario_totals(_schedules(spark, folder))), url, table)
+    return jdbc_read(spark, url, table)

@@ -431,22 +431,39 @@ class RollupStore:
     """Advertiser counters kept current from new campaigns and sales without recounting.
 
     Folder layout under ``root``: ``counters`` (the advertiser table with ``num_campaigns``
-    and ``total_sales``), ``applied_campaigns`` (campaign_id, advertiser_id) and
-    ``applied_sales`` (event_id, campaign_id, revenue) - the record of what was counted.
-    New rows already recorded are skipped, so applying the same rows again changes nothing.
-    A sale whose campaign is not known yet is recorded and counted once the campaign
-    arrives. One writer at a time.
+    and ``total_sales``, stored in ``buckets`` hash buckets of advertiser_id),
+    ``applied_campaigns`` (campaign_id, advertiser_id) and ``applied_sales`` (event_id,
+    campaign_id, revenue) - the record of what was counted. New rows already recorded are
+    skipped, so applying the same rows again changes nothing. A sale whose campaign is not
+    known yet is recorded and counted once the campaign arrives. A refresh rewrites only the
+    buckets that hold a changed advertiser (an upsert by dynamic partition overwrite).
+    One writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    #: Default number of counter buckets; more buckets rewrite less per small refresh.
+    COUNTER_BUCKETS = 16
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets or self.COUNTER_BUCKETS
 
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _bucket(self, c: Column) -> Column:
+        return F.pmod(F.xxhash64(c), F.lit(self.buckets)).cast("int")
+
+    def _write_counters(self, rows: DataFrame, mode_dynamic: bool) -> None:
+        writer = rows.withColumn("_bucket", self._bucket(F.col("advertiser_id"))).repartition("_bucket").write
+        if mode_dynamic:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").partitionBy("_bucket").parquet(self._path("counters"))
+
     def counters(self) -> DataFrame:
-        return self.spark.read.parquet(self._path("counters"))
+        return self.spark.read.parquet(self._path("counters")).select(
+            *ADVERTISER_COLUMNS, "num_campaigns", "total_sales"
+        )
 
     def build(self, advertisers: DataFrame, campaigns: DataFrame, events: DataFrame) -> DataFrame:
         """Count everything from scratch and record what was counted."""
@@ -455,13 +472,13 @@ class RollupStore:
         camps = campaigns.dropDuplicates(["campaign_id"]).select("campaign_id", "advertiser_id")
         s = sales(events).select("event_id", "campaign_id", "revenue")
         counted = cut_lineage(advertiser_rollups(advertisers, campaigns, events))
-        counted.write.mode("overwrite").parquet(self._path("counters"))
+        self._write_counters(counted, mode_dynamic=False)
         camps.write.mode("overwrite").parquet(self._path("applied_campaigns"))
         s.write.mode("overwrite").parquet(self._path("applied_sales"))
         return self.counters()
 
     def refresh(self, advertisers: DataFrame, new_campaigns: DataFrame, new_events: DataFrame) -> DataFrame:
-        """Apply only rows not yet recorded and update the counters of the advertisers involved."""
+        """Apply only rows not yet recorded and upsert the counters of the advertisers involved."""
         from fieldmill.session import cut_lineage
 
         known_c = self.spark.read.parquet(self._path("applied_campaigns"))
@@ -482,22 +499,32 @@ class RollupStore:
         )
         delta_sales = new_sales.unionByName(late_owner).groupBy("advertiser_id").agg(F.sum("revenue").alias("d_sales"))
         delta_count = campaign_counts(fresh_c).withColumnRenamed("num_campaigns", "d_count")
-        old = self.counters().select("advertiser_id", "num_campaigns", "total_sales")
+        delta = delta_count.join(delta_sales, "advertiser_id", "full")
+        stored = self.spark.read.parquet(self._path("counters"))
+        newcomers = advertisers.select(*ADVERTISER_COLUMNS).join(
+            stored.select("advertiser_id"), "advertiser_id", "left_anti"
+        ).select(*ADVERTISER_COLUMNS, F.lit(0).cast("bigint").alias("num_campaigns"),
+                 F.lit(0).cast(MONEY).alias("total_sales"))
+        touched = (
+            delta.select("advertiser_id").unionByName(newcomers.select("advertiser_id"))
+            .select(self._bucket(F.col("advertiser_id")).alias("_bucket")).distinct()
+        )
+        # At most ``buckets`` rows: safe to broadcast; prunes the stored partitions read.
+        base = stored.join(F.broadcast(touched), "_bucket", "left_semi").select(
+            *ADVERTISER_COLUMNS, "num_campaigns", "total_sales"
+        ).unionByName(newcomers)
+        known_ids = advertisers.select("advertiser_id")
         updated = (
-            advertisers.select(*ADVERTISER_COLUMNS)
-            .join(old, "advertiser_id", "left")
-            .join(delta_count, "advertiser_id", "left")
-            .join(delta_sales, "advertiser_id", "left")
+            base.join(known_ids, "advertiser_id", "left_semi")
+            .join(delta, "advertiser_id", "left")
             .select(
                 *ADVERTISER_COLUMNS,
-                (F.coalesce("num_campaigns", F.lit(0)) + F.coalesce("d_count", F.lit(0))).cast("bigint").alias(
-                    "num_campaigns"
-                ),
+                (F.col("num_campaigns") + F.coalesce("d_count", F.lit(0))).cast("bigint").alias("num_campaigns"),
                 zero_money(zero_money(F.col("total_sales")) + zero_money(F.col("d_sales"))).alias("total_sales"),
             )
         )
         updated = cut_lineage(updated)
-        updated.write.mode("overwrite").parquet(self._path("counters"))
+        self._write_counters(updated, mode_dynamic=True)
         fresh_c.write.mode("append").parquet(self._path("applied_campaigns"))
         fresh_s.write.mode("append").parquet(self._path("applied_sales"))
         return self.counters()

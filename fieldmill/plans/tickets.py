@@ -606,10 +606,6 @@ def stage_log_in_database(
     return jdbc_read_partitioned(spark, url, table, "objectid", n)
 
 
-def ticket_log_jdbc_stage(spark: SparkSession, folder: str) -> DataFrame:
-    import uuid
-
-    from fieldmill.sources.jdbc import private_database_url
-
-    url = private_database_url(f"tickets_{uuid.uuid4().hex[:8]}")
+def ticket_log_jdbc_stage(spark: SparkSession, folder: str, url: str) -> DataFrame:
+    """Stage the change log in the database at ``url`` and read it back in parallel."""
     return stage_log_in_database(spark, _log(spark, folder), url)

@@ -65,10 +65,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/fieldmill/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and continue from the copy."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and continue
+    from the stored copy.
+
+    Unlike an RDD checkpoint this computes ``df`` once and stores it in columnar form; the
+    copy survives lost executors, and later steps may overwrite the inputs ``df`` came from.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

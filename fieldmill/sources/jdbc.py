@@ -65,11 +65,6 @@ def jdbc_read_partitioned(
     )
 
 
-def private_database_url(name: str) -> str:
-    """URL of an in-process Derby database that only this JVM sees (created on first use)."""
-    return f"jdbc:derby:memory:{name};create=true"
-
-
 def jdbc_read_by_remainder(
     spark: SparkSession, url: str, table: str, column: str, num_partitions: int, **options: str
 ) -> DataFrame:

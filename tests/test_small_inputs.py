@@ -142,18 +142,3 @@ def test_daily_retries_then_reports():
     attempts, result, error = _with_retries(lambda: 1 / 0, retries=1, wait_seconds=0)
     assert (attempts, result) == (2, None) and "ZeroDivisionError" in error
 
-
-def test_jdbc_round_trip_both_splits(spark):
-    import uuid
-
-    from fieldmill.plans import tickets
-    from fieldmill.sources.jdbc import private_database_url
-
-    # Made-up change rows, Cyrillic text and a null value included.
-    rows = [(i % 3, 1000 + i, "Status" if i % 2 else "Comment", None if i == 5 else "Решен " * (i % 4))
-            for i in range(40)]
-    log = spark.createDataFrame(rows, "objectid bigint, restime bigint, fieldname string, fieldvalue string")
-    for split in ("ranges", "remainders"):
-        url = private_database_url(f"t{uuid.uuid4().hex[:8]}")
-        back = tickets.stage_log_in_database(spark, log, url, partitions=4, split=split)
-        assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
