@@ -50,3 +50,35 @@ def embed_dimension(
     on = list(on)
     side = broadcast_if_small(dim.select(*on, *cols), max_rows)
     return left_join_skipping_null_keys(fact, side, on)
+
+
+#: Stored key tables up to this size (bytes on disk) are simply shuffled into the anti-join.
+SHUFFLED_STORE_MAX_BYTES = 1 << 30
+
+
+def drop_stored_keys(
+    batch: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    max_rows: int = BROADCAST_MAX_ROWS,
+    stored_bytes: int | None = None,
+) -> DataFrame:
+    """Rows of ``batch`` whose key is not among the keys of ``stored``.
+
+    ``stored`` is typically a table that grows with every load while ``batch`` is one
+    increment. A store known to be small (``stored_bytes`` at most
+    ``SHUFFLED_STORE_MAX_BYTES``) goes into a plain shuffle anti-join. Otherwise, when the
+    batch's distinct keys pass the broadcast size check, ``stored`` is scanned once against
+    the broadcast batch keys (its rows are never shuffled) and only the stored keys the
+    batch repeats come back; that set is no larger than the batch's key set, so the final
+    anti-join is between two small sides. A larger batch falls back to a shuffle anti-join.
+    ``stored`` should hold each key once (it is a keyed table).
+    """
+    keys = list(keys)
+    if stored_bytes is not None and stored_bytes <= SHUFFLED_STORE_MAX_BYTES:
+        return batch.join(stored.select(*keys), keys, "left_anti")
+    batch_keys = batch.select(*keys).distinct()
+    if batch_keys.limit(max_rows + 1).count() > max_rows:
+        return batch.join(stored.select(*keys), keys, "left_anti")
+    repeated = stored.select(*keys).join(F.broadcast(batch_keys), keys, "left_semi")
+    return batch.join(F.broadcast(repeated), keys, "left_anti")

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldmill.operators.joins import drop_stored_keys
+
 
 class NullKeyError(ValueError):
     """A row of the batch has a null key part."""
@@ -18,6 +20,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def path_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under ``path`` (one file-system metadata call, no Spark job)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
+
+
 def one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep, per key, the row that is smallest in ``order`` (a min over a struct, no window)."""
     keys, order = list(keys), list(order)
@@ -47,7 +57,6 @@ def keyed_append(
         raise NullKeyError(f"null key part in batch for {target}")
     batch = one_per_key(df.filter(~null_key), keys, order)
     if path_exists(spark, target):
-        stored = spark.read.parquet(target).select(*keys)
-        batch = batch.join(stored, keys, "left_anti")
+        batch = drop_stored_keys(batch, spark.read.parquet(target), keys, stored_bytes=path_bytes(spark, target))
     # Appending never rewrites the files the anti-join reads; the file list is fixed at planning.
     batch.write.mode("append").parquet(target)

@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldmill.functions.timefmt import month_start, whole_seconds_between
-from fieldmill.operators.joins import broadcast_if_small, embed_dimension, left_join_skipping_null_keys
+from fieldmill.operators.joins import broadcast_if_small, drop_stored_keys, embed_dimension, left_join_skipping_null_keys
+from fieldmill.operators.keyed import path_bytes
 
 MONEY = "decimal(18,2)"
 EVENT_COLUMNS = ["event_id", "ts", "received_at", "shopper_id", "campaign_id", "event_type", "product_id", "revenue"]
@@ -483,20 +484,24 @@ class RollupStore:
 
         known_c = self.spark.read.parquet(self._path("applied_campaigns"))
         known_s = self.spark.read.parquet(self._path("applied_sales"))
-        fresh_c = (
-            new_campaigns.dropDuplicates(["campaign_id"]).select("campaign_id", "advertiser_id")
-            .join(known_c.select("campaign_id"), "campaign_id", "left_anti")
+        fresh_c = drop_stored_keys(
+            new_campaigns.dropDuplicates(["campaign_id"]).select("campaign_id", "advertiser_id"),
+            known_c, ["campaign_id"], stored_bytes=path_bytes(self.spark, self._path("applied_campaigns")),
         )
-        fresh_s = sales(new_events).select("event_id", "campaign_id", "revenue").join(
-            known_s.select("event_id"), "event_id", "left_anti"
+        fresh_s = drop_stored_keys(
+            sales(new_events).select("event_id", "campaign_id", "revenue"),
+            known_s, ["event_id"], stored_bytes=path_bytes(self.spark, self._path("applied_sales")),
         )
         fresh_c, fresh_s = cut_lineage(fresh_c), cut_lineage(fresh_s)
         owners = known_c.unionByName(fresh_c).filter(F.col("advertiser_id").isNotNull())
         # New sales of any known campaign, plus recorded sales whose campaign just arrived.
         new_sales = sales_per_campaign(fresh_s).join(owners, "campaign_id", "inner")
-        late_owner = sales_per_campaign(known_s).join(
-            fresh_c.filter(F.col("advertiser_id").isNotNull()), "campaign_id", "inner"
-        )
+        # Only the recorded sales of just-arrived campaigns are re-read and summed, never
+        # the whole sales record.
+        arrived = broadcast_if_small(fresh_c.filter(F.col("advertiser_id").isNotNull()))
+        late_owner = sales_per_campaign(
+            known_s.join(arrived.select("campaign_id"), "campaign_id", "left_semi")
+        ).join(arrived, "campaign_id", "inner")
         delta_sales = new_sales.unionByName(late_owner).groupBy("advertiser_id").agg(F.sum("revenue").alias("d_sales"))
         delta_count = campaign_counts(fresh_c).withColumnRenamed("num_campaigns", "d_count")
         delta = delta_count.join(delta_sales, "advertiser_id", "full")

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from fieldmill.functions.text import recode
 from fieldmill.functions.timefmt import display_time, epoch_to_time, seconds_to_hours
-from fieldmill.operators.joins import broadcast_if_small
+from fieldmill.operators.joins import broadcast_if_small, drop_stored_keys
+from fieldmill.operators.keyed import path_bytes
 from fieldmill.operators.scan import Scan, ordered_scan
 
 # Status abbreviations used in history texts: full Cyrillic status -> short code
@@ -471,8 +472,9 @@ def merge_timeline(
     cols = [row_id, "objectid", "restime", "fieldname", "fieldvalue"]
     batch = batch.select(*cols)
     if _exists(spark, raw_store):
-        known = spark.read.parquet(raw_store).select(row_id)
-        fresh = batch.join(known, row_id, "left_anti")
+        fresh = drop_stored_keys(
+            batch, spark.read.parquet(raw_store), [row_id], stored_bytes=path_bytes(spark, raw_store)
+        )
     else:
         fresh = batch
     fresh.write.mode("append").parquet(raw_store)
