@@ -57,24 +57,42 @@ def scenario_totals(schedules: DataFrame, by_loan: bool = False) -> DataFrame:
     )
 
 
-def scenario_chart(schedules: DataFrame) -> DataFrame:
-    """Cumulative interest and debt of the five plans side by side per loan and payment number.
+#: The five plans of the repayment chart, in chart order.
+CHART_PLANS = ["general", "s1", "s2", "s3", "s4"]
+
+
+def chart_points(schedules: DataFrame) -> DataFrame:
+    """Cumulative interest and debt per loan, chart plan and payment number (long form).
 
     Plans are ``general`` and ``s1``..``s4``: the other scenarios ordered by their numeric
-    value. A plan that has ended has nulls.
+    value. The numbering is a window per loan, so it shuffles by loan only.
     """
     totals = scenario_totals(schedules, by_loan=True)
     others = F.when(F.col("scenario") != GENERAL, F.col("scenario").try_cast("double"))
     rank = F.dense_rank().over(Window.partitionBy("loan_id").orderBy(F.asc_nulls_last(others)))
     labelled = totals.withColumn(
-        "_plan", F.when(F.col("scenario") == GENERAL, F.lit("general")).otherwise(F.concat(F.lit("s"), rank.cast("string")))
+        "plan", F.when(F.col("scenario") == GENERAL, F.lit("general")).otherwise(F.concat(F.lit("s"), rank.cast("string")))
     )
+    return labelled.filter(F.col("plan").isin(*CHART_PLANS))
+
+
+def scenario_chart(schedules: DataFrame) -> DataFrame:
+    """Cumulative interest and debt of the five plans side by side per loan and payment number.
+
+    A plan that has ended has nulls.
+    """
     aggs = []
-    for plan in ["general", "s1", "s2", "s3", "s4"]:
-        here = F.col("_plan") == plan
+    for plan in CHART_PLANS:
+        here = F.col("plan") == plan
         aggs.append(F.max(F.when(here, F.col("interest"))).alias(f"interest_{plan}"))
         aggs.append(F.max(F.when(here, F.col("debt"))).alias(f"debt_{plan}"))
-    return labelled.groupBy("loan_id", "payment_no").agg(*aggs)
+    return chart_points(schedules).groupBy("loan_id", "payment_no").agg(*aggs)
+
+
+def scenario_chart_long(schedules: DataFrame) -> DataFrame:
+    """The chart table with one row per loan, plan and payment number: the shape plotting
+    tools want for one series per plan. A plan that has ended has no rows."""
+    return chart_points(schedules).select("loan_id", "plan", "scenario", "payment_no", "interest", "debt")
 
 
 def first_payments(schedules: DataFrame, n: int = FIRST_PAYMENTS) -> DataFrame:
@@ -190,6 +208,10 @@ def loan_scenario_chart(spark: SparkSession, folder: str) -> DataFrame:
     return scenario_chart(_schedules(spark, folder))
 
 
+def loan_scenario_chart_long(spark: SparkSession, folder: str) -> DataFrame:
+    return scenario_chart_long(_schedules(spark, folder))
+
+
 def loan_first_payments(spark: SparkSession, folder: str) -> DataFrame:
     return first_payments(_schedules(spark, folder))
 

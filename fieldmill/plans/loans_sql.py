@@ -29,6 +29,18 @@ SELECT loan_id, payment_no,
 FROM r GROUP BY loan_id, payment_no
 """
 
+LOAN_SCENARIO_CHART_LONG_SQL = f"""
+WITH t AS ({LOAN_SCENARIO_TOTALS_SQL}),
+  r AS (
+    SELECT *, CASE WHEN scenario = 'General' THEN 'general'
+                   ELSE 's' || dense_rank() OVER (PARTITION BY loan_id ORDER BY CASE WHEN scenario <> 'General'
+                        THEN try_cast(scenario AS DOUBLE) END NULLS LAST) END AS plan
+    FROM t
+  )
+SELECT loan_id, plan, scenario, payment_no, interest, debt
+FROM r WHERE plan IN ('general', 's1', 's2', 's3', 's4')
+"""
+
 LOAN_FIRST_PAYMENTS_SQL = f"""
 WITH {_UNIQUE}
 SELECT loan_id, scenario, payment_no, payment_date, payment_amount, principal_payment, interest_payment

@@ -329,15 +329,20 @@ def reopen_counts(log: DataFrame) -> DataFrame:
     )
 
 
-def group_handoffs(log: DataFrame) -> DataFrame:
-    """Hand-offs between responsible groups: (from_group, to_group, handoffs, tickets)."""
+def group_handoffs(log: DataFrame, by_day: bool = False) -> DataFrame:
+    """Hand-offs between responsible groups: (from_group, to_group, handoffs, tickets).
+
+    With ``by_day`` the counts are per UTC day of the hand-off (a leading ``day`` column),
+    which shows when queues move work.
+    """
     prev_group = Scan.last("_prev_group", F.when(F.col("_gv") != "", F.col("_gv")), inclusive=False)
     tl = timeline_frame(log, extra=[prev_group])
     moves = tl.filter(
         F.col("Group").isNotNull() & (F.col("Group") != "") & F.col("_prev_group").isNotNull()
         & (F.col("Group") != F.col("_prev_group"))
     )
-    return moves.groupBy(F.col("_prev_group").alias("from_group"), F.col("Group").alias("to_group")).agg(
+    day = [F.to_date("StatusTime").alias("day")] if by_day else []
+    return moves.groupBy(*day, F.col("_prev_group").alias("from_group"), F.col("Group").alias("to_group")).agg(
         F.count(F.lit(1)).alias("handoffs"), F.count_distinct("Tiket").alias("tickets")
     )
 
@@ -570,6 +575,10 @@ def group_handoff_counts(spark: SparkSession, folder: str) -> DataFrame:
     return group_handoffs(_log(spark, folder))
 
 
+def ticket_group_handoffs_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return group_handoffs(_log(spark, folder), by_day=True)
+
+
 def ticket_open_backlog_daily(spark: SparkSession, folder: str) -> DataFrame:
     return open_backlog_daily(_log(spark, folder))
 

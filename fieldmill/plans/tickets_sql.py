@@ -159,6 +159,19 @@ FROM r WHERE "Group" IS NOT NULL AND "Group" <> '' AND prev IS NOT NULL AND "Gro
 GROUP BY ALL
 """
 
+TICKET_GROUP_HANDOFFS_DAILY_SQL = f"""
+WITH {_PIVOT},
+  r AS (
+    SELECT *, last_value(CASE WHEN "Group" <> '' THEN "Group" END IGNORE NULLS) OVER (
+      PARTITION BY Tiket ORDER BY restime ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+    FROM tl
+  )
+SELECT CAST(StatusTime AS DATE) AS day, prev AS from_group, "Group" AS to_group,
+       count(*) AS handoffs, count(DISTINCT Tiket) AS tickets
+FROM r WHERE "Group" IS NOT NULL AND "Group" <> '' AND prev IS NOT NULL AND "Group" <> prev
+GROUP BY ALL
+"""
+
 TICKET_OPEN_BACKLOG_DAILY_SQL = f"""
 WITH {_PIVOT},
   days AS (
