@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldmill.operators.joins import broadcast_if_small
 from fieldmill.operators.keyed import one_per_key, path_exists
 from fieldmill.session import cut_lineage
 
@@ -48,11 +49,15 @@ def spread_by_partition(df: DataFrame, partition_col: str, keys: Sequence[str],
     """Shuffle so each partition value is written by a few tasks, each holding about
     ``rows_per_file`` rows: few files per folder, and no single task for a huge day.
 
-    Rows of one value are spread over ``k`` tasks by a hash of ``keys``; ``k`` comes from the
-    average rows per value (one small aggregate over an already materialised frame).
+    Rows of one value are spread over ``k`` tasks by a hash of ``keys``, where ``k`` comes
+    from that value's own row count, so a value holding a third of all rows gets a third of
+    the tasks. The counts have one row per partition value (per calendar day for a date
+    lake); they are broadcast after a size check, and the join is null-safe so rows with a
+    null value are spread too.
     """
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(partition_col).alias("d")).first()
-    per_value = stats["n"] / max(1, stats["d"])
-    k = max(1, min(4096, int(-(-per_value // rows_per_file))))
-    salt = F.pmod(F.xxhash64(*keys), F.lit(k))
-    return df.repartition(partition_col, salt)
+    per_value = df.groupBy(partition_col).agg(F.count(F.lit(1)).alias("_n"))
+    per_value = broadcast_if_small(per_value.withColumnRenamed(partition_col, "_value"))
+    tasks = F.least(F.lit(4096), F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_file)))).cast("bigint")
+    sized = df.join(per_value, df[partition_col].eqNullSafe(per_value["_value"]), "inner")
+    salt = F.pmod(F.xxhash64(*keys), tasks)
+    return sized.withColumn("_salt", salt).repartition(partition_col, "_salt").select(*df.columns)

@@ -20,3 +20,14 @@ def test_drop_stored_keys_matches_set_difference(spark, max_rows):
     known = {s for s in STORED if None not in s}
     want = sorted(v for k, p, v in BATCH if (k, p) not in known)
     assert got == want
+
+
+def test_spread_by_partition_keeps_every_row(spark):
+    from fieldmill.sources.lake import spread_by_partition
+
+    # Made-up rows: one hot value, a small one and a null partition value.
+    rows = [(i, "hot") for i in range(500)] + [(1000 + i, "cold") for i in range(7)] + [(2000 + i, None) for i in range(30)]
+    df = spark.createDataFrame(rows, "id bigint, day string")
+    out = spread_by_partition(df, "day", ["id"], rows_per_file=50)
+    assert out.columns == ["id", "day"]
+    assert sorted(map(tuple, out.collect()), key=lambda r: r[0]) == sorted(rows)
