@@ -5,10 +5,12 @@
    hash it saw, the count of leading zeros and a few bits of mantissa (16 bits in all).
 2. Documents with equal sets collapse to one representative before anything is compared.
 3. Four registers at a time form a band. Representatives that agree on a band are
-   candidates: first each against the smallest id of its band group, then, in groups that are
-   still in several pieces, the members outside the largest piece against the others. So a
-   group of thousands of near copies costs one comparison per member, and no pair of
-   different pieces is left out.
+   candidates: first each against the smallest id of its band group; in groups that are then
+   still in several pieces, each against the member with the fewest shingles of its own (the
+   common ancestor, if the group is made of edited copies); and at last the members outside
+   the largest piece against the others, except where the counts of own shingles rule a link
+   out. So a group of thousands of near copies costs a few comparisons per member, and no
+   possible link is left out.
 4. A candidate pair is dropped early only if the Jaccard similarity estimated from the
    registers, corrected for chance agreement, lies six standard errors below the threshold.
    All other pairs are confirmed on the full shingle sets.
@@ -109,6 +111,20 @@ def _bands(reps: DataFrame) -> DataFrame:
     return reps.select(F.inline(F.array(*wide)), F.col("doc_id").alias("id"), "n_shingles")
 
 
+def _own_shingles(docs: DataFrame, members: DataFrame, n: int) -> DataFrame:
+    """(id, own): how many shingles of each member no other member has."""
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("doc_id").to_pylist()
+            for row, found in _sets(batch, n):
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), ids[row])), pa.array(found.view(np.int64))], names=["id", "shingle"])
+
+    texts = docs.join(members.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    alone = texts.mapInArrow(each, "id long, shingle long").groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id")).filter("n = 1")
+    return members.join(alone.groupBy("id").agg(F.count("*").alias("own")), "id", "left").select("id", F.coalesce("own", F.lit(0)).alias("own"))
+
+
 def _confirm(pairs: DataFrame, reps: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Keep the pairs (a, b) whose full sets reach the threshold."""
     margin = 6 * np.sqrt(percent / 100 * (1 - percent / 100) / REGISTERS)
@@ -173,32 +189,40 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         "representatives",
     )
     rows = _bands(reps)
-    fits = f"100 * least(na, nb) >= {percent} * greatest(na, nb)"
-
-    # each member of a band group against the group's smallest id
-    heads = rows.groupBy("band", "key").agg(F.min(F.struct("id", "n_shingles")).alias("h"), F.count("*").alias("size")).filter("size > 1")
-    stars = (
-        rows.join(heads, ["band", "key"])
-        .select(F.col("h.id").alias("a"), F.col("id").alias("b"), F.col("h.n_shingles").alias("na"), F.col("n_shingles").alias("nb"))
-        .filter("a <> b").filter(fits).select("a", "b").distinct()
-    )
-    links = cut_lineage(_confirm(stars, reps, known, shingle_words, percent), "links")
-    joined = components(links)
-
-    # groups still in several pieces: members outside the largest piece against the others
-    placed = rows.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    parts = placed.groupBy("band", "key", "component").agg(F.count("*").alias("size"))
-    largest = parts.groupBy("band", "key").agg(F.max(F.struct("size", "component"))["component"].alias("main"), F.count("*").alias("parts")).filter("parts > 1").drop("parts")
-    split = cut_lineage(placed.join(largest, ["band", "key"]), "split")
-    strays = split.filter("component <> main").select("band", "key", F.col("id").alias("a"), F.col("n_shingles").alias("na"), F.col("component").alias("ca"))
+    heads = rows.groupBy("band", "key").agg(F.min(F.struct("id", "n_shingles")).alias("head"), F.count("*").alias("size")).filter("size > 1")
+    rows = cut_lineage(rows.join(heads.drop("size"), ["band", "key"]), "bands")  # groups of several members only
+
+    def stars(members: DataFrame) -> DataFrame:
+        """Each member of a band group with the group's head."""
+        pairs = members.select(F.least("head.id", "id").alias("a"), F.greatest("head.id", "id").alias("b"), F.col("head.n_shingles").alias("na"), F.col("n_shingles").alias("nb"))
+        return pairs.filter("a <> b").filter(f"100 * least(na, nb) >= {percent} * greatest(na, nb)").select("a", "b").distinct()
+
+    def unsettled(members: DataFrame, links: DataFrame) -> DataFrame:
+        """The groups that ``links`` leave in several pieces, with each member's piece and the group's largest."""
+        placed = members.drop("component", "main").join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+        parts = placed.groupBy("band", "key", "component").agg(F.count("*").alias("size"))
+        largest = parts.groupBy("band", "key").agg(F.max(F.struct("size", "component"))["component"].alias("main"), F.count("*").alias("parts")).filter("parts > 1")
+        return cut_lineage(placed.join(largest.drop("parts"), ["band", "key"]), "unsettled")
+
+    tried = stars(rows)
+    links = cut_lineage(_confirm(tried, reps, known, shingle_words, percent), "links")
+    left = unsettled(rows, links)
+
+    own = cut_lineage(_own_shingles(known, left.select("id").distinct(), shingle_words), "own")
+    left = left.drop("head").join(own, "id")
+    centre = left.groupBy("band", "key").agg(F.min(F.struct("own", "id", "n_shingles")).alias("head"))
+    again = stars(left.join(centre, ["band", "key"])).join(tried, ["a", "b"], "left_anti")
+    links = cut_lineage(links.union(_confirm(again, reps, known, shingle_words, percent)), "links")
+    left = unsettled(left, links)
+
+    x, y = left.filter("component <> main").alias("x"), left.alias("y")
+    shared = "least(x.n_shingles - x.own, y.n_shingles - y.own)"  # at most
+    possible = f"100 * {shared} >= {percent} * (x.n_shingles + y.n_shingles - {shared})"
     rest = (
-        strays.join(split.select("band", "key", F.col("id").alias("b"), F.col("n_shingles").alias("nb"), "component", "main"), ["band", "key"])
-        .filter("ca <> component and (component = main or a < b)").filter(fits)
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        .join(stars, ["a", "b"], "left_anti")
+        x.join(y, F.expr(f"x.band = y.band and x.key = y.key and x.component <> y.component and (y.component = y.main or x.id < y.id) and {possible}"))
+        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
     )
-    more = _confirm(rest, reps, known, shingle_words, percent)
-    joined = components(links.union(more))
+    joined = components(links.union(_confirm(rest, reps, known, shingle_words, percent)))
 
     members = signed.select("doc_id", "n_shingles", "digest").join(
         reps.select("digest", F.col("doc_id").alias("id")).join(joined, "id", "left").select("digest", F.coalesce("component", "id").alias("component")), "digest"
