@@ -6,7 +6,7 @@ Texts are handled as UTF-8 bytes. A word is a run of bytes other than ASCII whit
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -84,12 +84,17 @@ def words(data: np.ndarray, at: np.ndarray, within: np.ndarray = NOT_SPACE) -> t
     return starts, ends, np.searchsorted(starts, at)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of each word, from one running sum over the bytes."""
+def byte_sums(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that gives the 64-bit hashes of the stretches between places of ``data``."""
     up, down = powers(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_CODES[_LOWER[data]] * up[: len(data)], out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts])
+    np.cumsum(_CODES[data] * up[: len(data)], out=total[1:])
+    return lambda start, stop: mix((total[stop] - total[start]) * down[start])
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of each word, A-Z as a-z."""
+    return byte_sums(_LOWER[data])(starts, ends)
 
 
 def shingles(hashes: np.ndarray, n: int) -> np.ndarray:
