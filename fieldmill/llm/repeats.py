@@ -29,7 +29,7 @@ LENGTH, GRAM = 100, 32
 SEGMENT = 1 << 20
 _PLACE = np.uint64((1 << 24) - 1)
 
-CONTEXTS = "anchor long, content long, doc_id long, start long, n int"
+CONTEXTS = "anchor long, content long, doc_id long, start long, n int, lead int"
 STRETCHES = "anchor long, doc_id long, start long, lead int, bytes binary"
 RANGES = "doc_id long, start long, stop long"
 
@@ -71,22 +71,21 @@ def _find_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         ids = batch.column("doc_id").to_numpy()
         for row, begin, data, at in _segments(batch.column("text")):
-            text, first, count, anchor, whole, _ = contexts(data, at)
+            text, first, count, anchor, whole, spot = contexts(data, at)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(ids[row + text]), pa.array(first - at[text] + begin), pa.array(count.astype(np.int32))],
-                names=["anchor", "content", "doc_id", "start", "n"],
+                [pa.array(anchor.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(ids[row + text]), pa.array(first - at[text] + begin), pa.array(count.astype(np.int32)), pa.array((spot - first).astype(np.int32))],
+                names=["anchor", "content", "doc_id", "start", "n", "lead"],
             )
 
 
 def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the wanted contexts, and where in them the anchor stands."""
+    """The bytes of the wanted contexts; ``lead`` is where in them the anchor stands."""
     for batch in batches:
         for i, wanted in enumerate(batch.column("wanted").to_pylist()):
             whole = memoryview(batch.column("text")[i].as_buffer())
             parts = [bytes(whole[w["start"] : w["start"] + w["n"] + LENGTH - 1]) for w in wanted]
-            leads = [int(contexts(np.frombuffer(p, np.uint8), np.array([0, len(p)]))[5][0]) for p in parts]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([w["anchor"] for w in wanted], pa.int64()), pa.array([batch.column("doc_id")[i].as_py()] * len(parts), pa.int64()), pa.array([w["start"] for w in wanted], pa.int64()), pa.array(leads, pa.int32()), pa.array(parts, pa.binary())],
+                [pa.array([w["anchor"] for w in wanted], pa.int64()), pa.array([batch.column("doc_id")[i].as_py()] * len(parts), pa.int64()), pa.array([w["start"] for w in wanted], pa.int64()), pa.array([w["lead"] for w in wanted], pa.int32()), pa.array(parts, pa.binary())],
                 names=["anchor", "doc_id", "start", "lead", "bytes"],
             )
 
@@ -133,12 +132,12 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     shared = every.groupBy("anchor").agg(F.count("*").alias("held")).filter("held > 1").select("anchor")
     found = cut_lineage(every.join(shared, "anchor"), "contexts")
 
-    earliest = cut_lineage(found.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "start", "n")).alias("first")), "earliest")
+    earliest = cut_lineage(found.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "start", "n", "lead")).alias("first")), "earliest")
     copies = found.join(earliest, ["anchor", "content"]).filter("doc_id <> first.doc_id or start <> first.start")
     copies = copies.select("doc_id", "start", (F.col("start") + F.col("n") + LENGTH - 1).alias("stop"))
 
     varied = earliest.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1").select("anchor")
-    wanted = earliest.join(varied, "anchor").groupBy("first.doc_id").agg(F.collect_list(F.struct("anchor", "first.start", "first.n")).alias("wanted"))
+    wanted = earliest.join(varied, "anchor").groupBy("first.doc_id").agg(F.collect_list(F.struct("anchor", "first.start", "first.n", "first.lead")).alias("wanted"))
     stretches = docs.join(cut_lineage(wanted, "edges"), "doc_id").mapInArrow(_fetch, STRETCHES)
     partly = stretches.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start").mapInArrow(_compare, RANGES)
     return copies.union(partly)
