@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcast and null-key splitting."""
+"""Join helpers: joins that set null keys aside, and skipping keys that are already stored."""
 
 from __future__ import annotations
 
@@ -7,22 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Largest dimension (in rows) that is ever broadcast; beyond it a shuffle join is used.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast only after checking it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. A larger side is returned unchanged, so
-    Spark plans a shuffle join (and adaptive execution may still pick a broadcast once the
-    real size is known).
-    """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
-
 def left_join_skipping_null_keys(fact: DataFrame, dim: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left join that never shuffles rows whose key is null (they cannot match anyway).
 
@@ -42,43 +26,16 @@ def left_join_skipping_null_keys(fact: DataFrame, dim: DataFrame, on: Sequence[s
     return keyed.unionByName(unkeyed)
 
 
-def embed_dimension(
-    fact: DataFrame, dim: DataFrame, on: Sequence[str], cols: Sequence[str], max_rows: int = BROADCAST_MAX_ROWS
-) -> DataFrame:
-    """Copy ``cols`` of a dimension onto every fact row (left join); the dimension is
-    broadcast when its checked size allows, and null fact keys never enter the join."""
-    on = list(on)
-    side = broadcast_if_small(dim.select(*on, *cols), max_rows)
-    return left_join_skipping_null_keys(fact, side, on)
-
-
-#: Stored key tables up to this size (bytes on disk) are simply shuffled into the anti-join.
-SHUFFLED_STORE_MAX_BYTES = 1 << 30
+def embed_dimension(fact: DataFrame, dim: DataFrame, on: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """Copy ``cols`` of a dimension onto every fact row (left join); null fact keys never enter
+    the join. Spark broadcasts the dimension if its size allows."""
+    return left_join_skipping_null_keys(fact, dim.select(*on, *cols), on)
 
 
-def drop_stored_keys(
-    batch: DataFrame,
-    stored: DataFrame,
-    keys: Sequence[str],
-    max_rows: int = BROADCAST_MAX_ROWS,
-    stored_bytes: int | None = None,
-) -> DataFrame:
-    """Rows of ``batch`` whose key is not among the keys of ``stored``.
+def drop_stored_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``batch`` whose key is not among the keys of ``stored``; null key parts never match.
 
-    ``stored`` is typically a table that grows with every load while ``batch`` is one
-    increment. A store known to be small (``stored_bytes`` at most
-    ``SHUFFLED_STORE_MAX_BYTES``) goes into a plain shuffle anti-join. Otherwise, when the
-    batch's distinct keys pass the broadcast size check, ``stored`` is scanned once against
-    the broadcast batch keys (its rows are never shuffled) and only the stored keys the
-    batch repeats come back; that set is no larger than the batch's key set, so the final
-    anti-join is between two small sides. A larger batch falls back to a shuffle anti-join.
-    ``stored`` should hold each key once (it is a keyed table).
+    Hand over only the part of a growing store that can hold the batch's keys (its dates or
+    buckets), so that the rest is not read.
     """
-    keys = list(keys)
-    if stored_bytes is not None and stored_bytes <= SHUFFLED_STORE_MAX_BYTES:
-        return batch.join(stored.select(*keys), keys, "left_anti")
-    batch_keys = batch.select(*keys).distinct()
-    if batch_keys.limit(max_rows + 1).count() > max_rows:
-        return batch.join(stored.select(*keys), keys, "left_anti")
-    repeated = stored.select(*keys).join(F.broadcast(batch_keys), keys, "left_semi")
-    return batch.join(F.broadcast(repeated), keys, "left_anti")
+    return batch.join(stored.select(*keys), list(keys), "left_anti")

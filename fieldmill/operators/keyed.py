@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,14 +22,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def path_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes stored under ``path`` (one file-system metadata call, no Spark job)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(hpath).getLength())
-
-
 def one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep, per key, the row that is smallest in ``order`` (a min over a struct, no window)."""
     keys, order = list(keys), list(order)
@@ -38,25 +32,19 @@ def one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     )
 
 
-def keyed_append(
-    df: DataFrame, target: str, keys: Sequence[str], order: Sequence[str], on_null: str = "error"
-) -> None:
+def keyed_append(df: DataFrame, target: str, keys: Sequence[str], order: Sequence[str]) -> None:
     """Append rows whose key is not yet stored in ``target``.
 
-    A null key part fails the load (``on_null="error"``). Within the batch the row smallest
-    in ``order`` wins. Keys already in the table are skipped, so reruns insert nothing twice.
-    Safe for one writer at a time.
+    A null key part fails the load before anything is written. Within the batch the row
+    smallest in ``order`` wins. Keys already in the table are skipped, so reruns insert nothing
+    twice. Safe for one writer at a time.
     """
     spark = df.sparkSession
-    keys = list(keys)
-    null_key = None
-    for k in keys:
-        cond = F.col(k).isNull()
-        null_key = cond if null_key is None else null_key | cond
-    if on_null == "error" and df.filter(null_key).limit(1).count() > 0:
+    null_key = reduce(or_, [F.col(k).isNull() for k in keys])
+    if df.filter(null_key).limit(1).count() > 0:
         raise NullKeyError(f"null key part in batch for {target}")
-    batch = one_per_key(df.filter(~null_key), keys, order)
+    batch = one_per_key(df, keys, order)
     if path_exists(spark, target):
-        batch = drop_stored_keys(batch, spark.read.parquet(target), keys, stored_bytes=path_bytes(spark, target))
+        batch = drop_stored_keys(batch, spark.read.parquet(target), keys)
     # Appending never rewrites the files the anti-join reads; the file list is fixed at planning.
     batch.write.mode("append").parquet(target)

@@ -2,7 +2,7 @@
 
 Schedule it with any scheduler at 06:00, for example a crontab line::
 
-    0 6 * * *  spark-submit -m fieldmill.plans.daily --input /data/raw --output /data/marts
+    0 6 * * *  python -m fieldmill.plans.daily --input /data/raw --output /data/marts
 
 Each step is retried up to ``retries`` extra times; a step that still fails stops the run
 (the loan job never runs on top of a failed ticket job). Every step replaces its own output
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import sys
 import time
 from collections.abc import Callable
 
@@ -30,7 +31,7 @@ def _with_retries(step: Callable[[], DataFrame], retries: int, wait_seconds: flo
         try:
             return attempt, step(), None
         except Exception as exc:
-            error = f"{type(exc).__name__}: {exc}"[:500]
+            error = f"{type(exc).__name__}: {exc}"
             if attempt <= retries:
                 time.sleep(wait_seconds)
     return retries + 1, None, error
@@ -74,7 +75,8 @@ def daily_batch_run(spark: SparkSession, folder: str) -> DataFrame:
     return run_daily(spark, folder, work_dir(spark, "daily"))
 
 
-def main(argv: list[str] | None = None) -> None:
+def main(argv: list[str] | None = None) -> int:
+    """Run the chain from the command line; the exit code is 1 if a step failed."""
     parser = argparse.ArgumentParser(description="Daily ticket history and loan totals run")
     parser.add_argument("--input", required=True, help="folder with ticket_changes and loan_schedules")
     parser.add_argument("--output", required=True, help="folder for the output tables")
@@ -84,8 +86,11 @@ def main(argv: list[str] | None = None) -> None:
     from fieldmill.session import build_session
 
     spark = build_session("fieldmill-daily")
-    run_daily(spark, args.input, args.output, args.today, args.retries).show(truncate=False)
+    log = run_daily(spark, args.input, args.output, args.today, args.retries).collect()
+    for row in log:
+        print(row)
+    return int(any(row["status"] == "failed" for row in log))
 
 
 if __name__ == "__main__":
-    main()
+    sys.exit(main())

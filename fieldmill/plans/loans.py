@@ -64,7 +64,7 @@ CHART_PLANS = ["general", "s1", "s2", "s3", "s4"]
 def chart_points(schedules: DataFrame) -> DataFrame:
     """Cumulative interest and debt per loan, chart plan and payment number (long form).
 
-    Plans are ``general`` and ``s1``..``s4``: the other scenarios ordered by their numeric
+    Plans are ``general`` and ``s1``, ``s2`` and so on: the other scenarios ordered by their numeric
     value. The numbering is a window per loan, so it shuffles by loan only.
     """
     totals = scenario_totals(schedules, by_loan=True)
@@ -73,7 +73,7 @@ def chart_points(schedules: DataFrame) -> DataFrame:
     labelled = totals.withColumn(
         "plan", F.when(F.col("scenario") == GENERAL, F.lit("general")).otherwise(F.concat(F.lit("s"), rank.cast("string")))
     )
-    return labelled.filter(F.col("plan").isin(*CHART_PLANS))
+    return labelled
 
 
 def scenario_chart(schedules: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def scenario_chart(schedules: DataFrame) -> DataFrame:
         here = F.col("plan") == plan
         aggs.append(F.max(F.when(here, F.col("interest"))).alias(f"interest_{plan}"))
         aggs.append(F.max(F.when(here, F.col("debt"))).alias(f"debt_{plan}"))
-    return chart_points(schedules).groupBy("loan_id", "payment_no").agg(*aggs)
+    return chart_points(schedules).filter(F.col("plan").isin(*CHART_PLANS)).groupBy("loan_id", "payment_no").agg(*aggs)
 
 
 def scenario_chart_long(schedules: DataFrame) -> DataFrame:

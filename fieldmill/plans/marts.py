@@ -11,20 +11,21 @@ Scale notes
 * A single campaign or product may receive a large share of the events. Events are never
   joined raw to campaigns: they are aggregated per campaign first (partial aggregation
   splits the hot key over all map tasks), then the per-campaign rows are joined.
-* Dimensions are broadcast only after a row-count check (``broadcast_if_small``).
+* Broadcasts are left to Spark, which knows the sizes.
 * Anonymous events (null shopper) skip the shopper join instead of piling into one task.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldmill.functions.timefmt import month_start, whole_seconds_between
-from fieldmill.operators.joins import broadcast_if_small, drop_stored_keys, embed_dimension, left_join_skipping_null_keys
-from fieldmill.operators.keyed import path_bytes
+from fieldmill.operators.joins import drop_stored_keys, embed_dimension, left_join_skipping_null_keys
+from fieldmill.operators.keyed import one_per_key
 
 MONEY = "decimal(18,2)"
 EVENT_COLUMNS = ["event_id", "ts", "received_at", "shopper_id", "campaign_id", "event_type", "product_id", "revenue"]
@@ -42,16 +43,18 @@ def event_kind(kind: str) -> Column:
 COPY_ORDER = ["received_at", "ts", "shopper_id", "campaign_id", "event_type", "product_id", "revenue"]
 
 
-def unique_events(events: DataFrame) -> DataFrame:
-    """One row per event id: the copy that arrived first."""
-    from fieldmill.operators.keyed import one_per_key
+def unique_events(events: DataFrame, columns: Sequence[str] = COPY_ORDER) -> DataFrame:
+    """One row per event id: the copy that arrived first, with the ``columns`` asked for.
 
-    return one_per_key(events.select(*EVENT_COLUMNS), ["event_id"], COPY_ORDER)
+    Only these and the arrival time are read and shuffled.
+    """
+    order = [c for c in COPY_ORDER if c == "received_at" or c in columns]
+    return one_per_key(events.select("event_id", *order), ["event_id"], order).select("event_id", *columns)
 
 
-def sales(events: DataFrame) -> DataFrame:
+def sales(events: DataFrame, columns: Sequence[str] = COPY_ORDER) -> DataFrame:
     """Distinct purchase events. The type filter runs before the de-duplicating shuffle."""
-    return unique_events(events.filter(event_kind("purchase")))
+    return unique_events(events.filter(event_kind("purchase")), columns)
 
 
 def zero_money(c: Column) -> Column:
@@ -130,18 +133,11 @@ def sales_with_advertiser_name(events: DataFrame, campaigns: DataFrame, advertis
     names = advertisers.groupBy("advertiser_id").agg(
         F.count(F.lit(1)).alias("_matches"), F.first("full_name").alias("full_name")
     )
-    checked = names.select(
-        "advertiser_id",
-        F.when(
-            F.col("_matches") > 1,
-            F.raise_error(F.concat(F.lit("ambiguous advertiser lookup: "), F.col("advertiser_id").cast("string"))),
-        )
-        .otherwise(F.col("full_name"))
-        .alias("full_name"),
-    )
-    s = sales(events).select("event_id", "ts", "campaign_id", "revenue")
-    with_owner = left_join_skipping_null_keys(s, owners, ["campaign_id"])
-    return left_join_skipping_null_keys(with_owner, checked, ["advertiser_id"]).select(
+    named = left_join_skipping_null_keys(owners, names, ["advertiser_id"])
+    joined = left_join_skipping_null_keys(sales(events, ["ts", "campaign_id", "revenue"]), named, ["campaign_id"])
+    # The check is a row filter above the joins, so no query over the result can skip it.
+    ambiguous = F.raise_error(F.concat(F.lit("ambiguous advertiser lookup: "), F.col("advertiser_id").cast("string")))
+    return joined.filter(F.when(F.col("_matches") > 1, ambiguous.cast("boolean")).otherwise(F.lit(True))).select(
         "event_id", "ts", "campaign_id", "advertiser_id", "full_name", "revenue"
     )
 
@@ -199,7 +195,7 @@ def latest_product_audience(
         since = dt.datetime.fromisoformat(since)
     if since.tzinfo is None:
         since = since.replace(tzinfo=dt.timezone.utc)
-    latest = broadcast_if_small(products.filter(F.col("released_at") >= F.lit(since)).select("product_id"))
+    latest = products.filter(F.col("released_at") >= F.lit(since)).select("product_id")
     bought = sales(events.filter(F.col("shopper_id").isNotNull())).join(latest, "product_id", "left_semi")
     per_shopper = bought.groupBy("shopper_id").agg(
         F.count_distinct("product_id").alias("latest_products"), F.max("ts").alias("last_bought")
@@ -213,7 +209,7 @@ def latest_product_audience(
 
 
 def campaign_counts_by_type(events: DataFrame) -> DataFrame:
-    u = unique_events(events)
+    u = unique_events(events, ["campaign_id", "event_type", "revenue"])
     return u.groupBy("campaign_id").agg(
         F.count_if(event_kind("view")).alias("views"),
         F.count_if(event_kind("click")).alias("clicks"),
@@ -229,7 +225,9 @@ def campaign_click_totals(events: DataFrame) -> DataFrame:
     click value and a running sum runs over the distinct click values only, so no single
     task sorts every campaign.
     """
-    per = campaign_counts_by_type(events).select("campaign_id", "clicks", "views")
+    per = unique_events(events, ["campaign_id", "event_type"]).groupBy("campaign_id").agg(
+        F.count_if(event_kind("click")).alias("clicks"), F.count_if(event_kind("view")).alias("views")
+    )
     per_value = per.groupBy("clicks").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy(F.desc("clicks")).rowsBetween(Window.unboundedPreceding, -1)
     ranks = per_value.select("clicks", (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int").alias("click_rank"))
@@ -249,10 +247,10 @@ def conversion_funnel(events: DataFrame, campaigns: DataFrame) -> DataFrame:
     )
 
 
-def _monthly_revenue_and_users(events: DataFrame, approx_rsd: float | None) -> DataFrame:
-    u = unique_events(events).withColumn("month", month_start(F.col("ts")))
+def _monthly_revenue_and_users(events: DataFrame, sketch_bits: int | None) -> DataFrame:
+    u = unique_events(events, ["ts", "shopper_id", "event_type", "revenue"]).withColumn("month", month_start(F.col("ts")))
     users = (
-        F.approx_count_distinct("shopper_id", approx_rsd) if approx_rsd is not None else F.count_distinct("shopper_id")
+        F.hll_sketch_estimate(F.hll_sketch_agg("shopper_id", sketch_bits)) if sketch_bits else F.count_distinct("shopper_id")
     )
     return u.groupBy("month").agg(
         zero_money(F.sum(F.when(event_kind("purchase"), F.col("revenue")))).alias("revenue"), users.alias("users")
@@ -268,9 +266,10 @@ def arpu_by_month(events: DataFrame) -> DataFrame:
     )
 
 
-def monthly_active_shoppers_approx(events: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """As ``arpu_by_month`` with a HyperLogLog++ estimate of the active shoppers."""
-    m = _monthly_revenue_and_users(events, rsd)
+def monthly_active_shoppers_approx(events: DataFrame, sketch_bits: int = 15) -> DataFrame:
+    """As ``arpu_by_month`` with an estimate of the active shoppers from a HyperLogLog sketch
+    of 2**``sketch_bits`` registers (15: a standard error of about 0.6 per cent)."""
+    m = _monthly_revenue_and_users(events, sketch_bits)
     return m.select(
         "month", "revenue", F.col("users").alias("active_users_approx"),
         F.try_divide(F.col("revenue").cast("double"), F.when(F.col("users") > 0, F.col("users"))).alias("arpu_approx"),
@@ -279,7 +278,7 @@ def monthly_active_shoppers_approx(events: DataFrame, rsd: float = 0.005) -> Dat
 
 def campaign_distinct_shoppers_approx(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact event count and estimated distinct shoppers per campaign."""
-    return unique_events(events).groupBy("campaign_id").agg(
+    return unique_events(events, ["campaign_id", "shopper_id"]).groupBy("campaign_id").agg(
         F.count(F.lit(1)).alias("events"), F.approx_count_distinct("shopper_id", rsd).alias("shoppers_approx")
     )
 
@@ -517,11 +516,11 @@ class RollupStore:
         known_s = self._applied("applied_sales")
         fresh_c = drop_stored_keys(
             new_campaigns.dropDuplicates(["campaign_id"]).select("campaign_id", "advertiser_id"),
-            known_c, ["campaign_id"], stored_bytes=path_bytes(self.spark, self._path("applied_campaigns")),
+            known_c, ["campaign_id"],
         )
         fresh_s = drop_stored_keys(
             sales(new_events).select("event_id", "campaign_id", "revenue"),
-            known_s, ["event_id"], stored_bytes=path_bytes(self.spark, self._path("applied_sales")),
+            known_s, ["event_id"],
         )
         version = self._latest_version() + 1
         # An empty frame writes no version folder, so an idle refresh records nothing.
@@ -568,14 +567,14 @@ class RollupStore:
         # newest version folders) and all campaigns of new advertisers.
         camps = applied_c.filter(F.col("_version") > oldest)
         if has_newcomers:
-            new_ids = broadcast_if_small(newcomers.select("advertiser_id"))
+            new_ids = newcomers.select("advertiser_id")
             camps = camps.unionByName(applied_c.join(new_ids, "advertiser_id", "left_semi"))
         camps = camps.filter(F.col("advertiser_id").isNotNull()).dropDuplicates(["campaign_id"])
         # Sales some rewritten advertiser may lack: recent ones, and any sale of those
         # campaigns (found by probing the record with the campaign ids, no shuffle of it).
         sale_rows = (
             applied_s.filter(F.col("_version") > oldest)
-            .unionByName(applied_s.join(broadcast_if_small(camps.select("campaign_id")), "campaign_id", "left_semi"))
+            .unionByName(applied_s.join(camps.select("campaign_id"), "campaign_id", "left_semi"))
             .dropDuplicates(["event_id"])
         )
         owners = applied_c.filter(F.col("advertiser_id").isNotNull()).select(

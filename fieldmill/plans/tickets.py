@@ -25,8 +25,7 @@ from pyspark.sql import functions as F
 
 from fieldmill.functions.text import recode
 from fieldmill.functions.timefmt import display_time, epoch_to_time, seconds_to_hours
-from fieldmill.operators.joins import broadcast_if_small, drop_stored_keys
-from fieldmill.operators.keyed import path_bytes
+from fieldmill.operators.joins import drop_stored_keys
 from fieldmill.operators.scan import Scan, ordered_scan
 
 # Status abbreviations used in history texts: full Cyrillic status -> short code
@@ -478,15 +477,14 @@ def merge_timeline(
     batch = batch.select(*cols)
     if _exists(spark, raw_store):
         fresh = drop_stored_keys(
-            batch, spark.read.parquet(raw_store), [row_id], stored_bytes=path_bytes(spark, raw_store)
+            batch, spark.read.parquet(raw_store), [row_id]
         )
     else:
         fresh = batch
     fresh.write.mode("append").parquet(raw_store)
     raw = spark.read.parquet(raw_store)
-    # The touched-ticket list is broadcast when its checked size allows; otherwise the
-    # semi-join shuffles (and adaptive execution splits a hot ticket's partition).
-    touched = broadcast_if_small(batch.select("objectid").distinct())
+    # Adaptive execution splits a hot ticket's partition of the semi-join.
+    touched = batch.select("objectid").distinct()
     rebuilt = timeline(raw.join(touched, "objectid", "left_semi"))
     if timeline_in is not None:
         old = spark.read.parquet(timeline_in)

@@ -46,15 +46,21 @@ def jdbc_query(spark: SparkSession, url: str, sql: str, **options: str) -> DataF
     return reader.load()
 
 
+def _quoted(spark: SparkSession, url: str, column: str) -> str:
+    """The column name in the quotes that the database behind ``url`` uses."""
+    return spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier(column)
+
+
 def jdbc_read_partitioned(
     spark: SparkSession, url: str, table: str, column: str, num_partitions: int, **options: str
 ) -> DataFrame:
     """Read ``table`` in ``num_partitions`` parallel range queries over numeric ``column``.
 
     The bounds come from a ``MIN``/``MAX`` query that the database answers. Columns written
-    by Spark keep their case, so the column name is quoted.
+    by Spark keep their case, so the column name is quoted
+    as the database's dialect asks.
     """
-    quoted = '"' + column.replace('"', '""') + '"'
+    quoted = _quoted(spark, url, column)
     bounds = jdbc_query(spark, url, f"SELECT MIN({quoted}) AS lo, MAX({quoted}) AS hi FROM {table}", **options)
     row = bounds.select(F.col("lo").cast("long"), F.col("hi").cast("long")).first()
     lo, hi = (row[0], row[1]) if row and row[0] is not None else (0, 0)
@@ -74,8 +80,8 @@ def jdbc_read_by_remainder(
     Unlike ranges of a key, remainders of a busy column (for example a time in seconds)
     spread the rows of one hot key over every partition.
     """
-    quoted = '"' + column.replace('"', '""') + '"'
-    predicates = [f"MOD({quoted}, {num_partitions}) = {i}" for i in range(num_partitions)]
+    quoted = _quoted(spark, url, column)
+    predicates = [f"ABS(MOD({quoted}, {num_partitions})) = {i}" for i in range(num_partitions)]
     predicates += [f"{quoted} IS NULL"]
     props = {"url": url, **options}
     return spark.read.jdbc(url, table, predicates=predicates, properties=props)

@@ -4,15 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldmill.operators.joins import broadcast_if_small
 from fieldmill.operators.keyed import one_per_key, path_exists
 from fieldmill.session import cut_lineage
 
-#: Target rows per written file; a partition with more rows is split over several files.
-ROWS_PER_FILE = 1_000_000
+
+def in_partitions_of(batch: DataFrame, partition_col: str) -> Column:
+    """A filter for the stored rows in the batch's partitions, null included.
+
+    The values are listed in the filter (one per calendar day in a date lake), so Spark opens
+    only those folders.
+    """
+    values = [r[0] for r in batch.select(partition_col).distinct().collect()]
+    known = F.col(partition_col).isin([v for v in values if v is not None])
+    return known | F.col(partition_col).isNull() if None in values else known
+
+
+def read_lake(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """The stored rows with the columns and types of ``like`` (also if the lake is still empty)."""
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
 def partitioned_load(
@@ -22,42 +34,22 @@ def partitioned_load(
 
     Every partition the batch touches is rewritten from its stored rows plus the batch,
     keeping one row per key (the smallest in ``order``); all other partitions are left as
-    they are (dynamic partition overwrite). Reloading the same batch changes nothing.
-    Only the touched partitions are read: the stored side is semi-joined on the batch's
-    partition values, which Spark turns into partition pruning.
+    they are (dynamic partition overwrite). Reloading the same batch changes nothing. Rows
+    are matched within their partition: a key that arrives with another partition value is
+    stored there too, so let the value follow from the key's own data.
     """
     spark = batch.sparkSession
-    merged = batch
     if path_exists(spark, path):
-        # One row per partition value (for a date lake: per calendar day in the batch).
-        touched = batch.select(partition_col).distinct()
-        stored = spark.read.parquet(path).join(F.broadcast(touched), partition_col, "left_semi")
-        merged = stored.select(*batch.columns).unionByName(batch)
-    merged = one_per_key(merged, keys, order)
-    # The write replaces files this plan reads, so continue from a reliable checkpoint.
-    merged = cut_lineage(merged)
-    merged = spread_by_partition(merged, partition_col, keys)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
-
-
-def spread_by_partition(df: DataFrame, partition_col: str, keys: Sequence[str], rows_per_file: int = ROWS_PER_FILE):
-    """Shuffle so each partition value is written by a few tasks, each holding about
-    ``rows_per_file`` rows: few files per folder, and no single task for a huge day.
-
-    Rows of one value are spread over ``k`` tasks by a hash of ``keys``, where ``k`` comes
-    from that value's own row count, so a value holding a third of all rows gets a third of
-    the tasks. The counts have one row per partition value (per calendar day for a date
-    lake); they are broadcast after a size check, and the join is null-safe so rows with a
-    null value are spread too.
-    """
-    per_value = df.groupBy(partition_col).agg(F.count(F.lit(1)).alias("_n"))
-    per_value = broadcast_if_small(per_value.withColumnRenamed(partition_col, "_value"))
-    tasks = F.least(F.lit(4096), F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_file)))).cast("bigint")
-    sized = df.join(per_value, df[partition_col].eqNullSafe(per_value["_value"]), "inner")
-    salt = F.pmod(F.xxhash64(*keys), tasks)
-    return sized.withColumn("_salt", salt).repartition(partition_col, "_salt").select(*df.columns)
+        stored = read_lake(spark, path, batch).filter(in_partitions_of(batch, partition_col))
+        # The write replaces files this plan reads, so continue from a stored copy.
+        merged = cut_lineage(one_per_key(stored.unionByName(batch), keys, order))
+    else:
+        merged = one_per_key(batch, keys, order)
+    write_partitions(merged, path, partition_col, "overwrite")
+
+
+def write_partitions(rows: DataFrame, path: str, partition_col: str, mode: str) -> None:
+    """Write rows into their partition folders; a large partition is split over several tasks and
+    small ones share a task. ``overwrite`` replaces only the partitions that occur in ``rows``."""
+    spread = rows.hint("rebalance", F.col(partition_col))
+    spread.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)

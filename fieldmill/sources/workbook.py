@@ -112,7 +112,8 @@ def _date_text(v: str) -> str:
     moment = _EXCEL_EPOCH + dt.timedelta(days=serial)
     if serial == int(serial):
         return moment.date().isoformat()
-    return moment.replace(microsecond=0).isoformat(sep=" ")
+    # A stored time of day is a rounded fraction, so it may lie just below the second it means.
+    return (moment + dt.timedelta(microseconds=500_000)).replace(microsecond=0).isoformat(sep=" ")
 
 
 def _cell_text(c: ET.Element, shared: list[str], date_styles: list[bool]) -> str | None:

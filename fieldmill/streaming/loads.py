@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fieldmill.operators.joins import broadcast_if_small, drop_stored_keys
-from fieldmill.operators.keyed import keyed_append, one_per_key, path_bytes, path_exists
+from fieldmill.operators.joins import drop_stored_keys
+from fieldmill.operators.keyed import keyed_append, one_per_key, path_exists
+from fieldmill.sources.lake import in_partitions_of, read_lake, write_partitions
 
 MONEY = "decimal(18,2)"
 
@@ -118,7 +119,7 @@ def stream_routes(
         fresh = one_per_key(routed, ["response_id"], ["landed_at"])
         spark = batch.sparkSession
         if path_exists(spark, target):
-            fresh = drop_stored_keys(fresh, spark.read.parquet(target), ["response_id"], stored_bytes=path_bytes(spark, target))
+            fresh = drop_stored_keys(fresh, spark.read.parquet(target), ["response_id"])
         fresh.drop("usable", "landed_at").write.mode("append").partitionBy("route").parquet(target)
 
     return _for_each_batch(responses, load, checkpoint, available_now)
@@ -141,9 +142,9 @@ def stream_events_to_lake(events: DataFrame, lake: str, checkpoint: str, availab
         rows = one_per_key(lake_rows(batch), ["event_id"], ["received_at"])
         spark = batch.sparkSession
         if path_exists(spark, lake):
-            rows = drop_stored_keys(rows, spark.read.parquet(lake), ["event_date", "event_id"], stored_bytes=path_bytes(spark, lake))
-        # One file per date and batch (a batch is bounded by its trigger).
-        rows.repartition("event_date").write.mode("append").partitionBy("event_date").parquet(lake)
+            stored = read_lake(spark, lake, rows).filter(in_partitions_of(rows, "event_date"))
+            rows = drop_stored_keys(rows, stored, ["event_date", "event_id"])
+        write_partitions(rows, lake, "event_date", "append")
 
     return _for_each_batch(events, load, checkpoint, available_now)
 
@@ -224,10 +225,10 @@ def stream_ticket_history(
         raw_path = f"{root}/raw"
         rows = batch.select(row_id, "objectid", "restime", "fieldname", "fieldvalue")
         if path_exists(spark, raw_path):
-            rows = drop_stored_keys(rows, spark.read.parquet(raw_path), [row_id], stored_bytes=path_bytes(spark, raw_path))
+            rows = drop_stored_keys(rows, spark.read.parquet(raw_path), [row_id])
         rows.write.mode("append").parquet(raw_path)
         raw = spark.read.parquet(raw_path)
-        touched = broadcast_if_small(batch.select("objectid").distinct())
+        touched = batch.select("objectid").distinct()
         rebuilt = history_text(timeline(raw.join(touched, "objectid", "left_semi")), today)
         # A replayed batch rebuilds from the version before it, never from its own output.
         previous = latest_version(spark, f"{root}/history", below=batch_id)

@@ -1,9 +1,7 @@
-"""Anti-join of a batch against a stored key table, on both the broadcast and shuffle paths."""
+"""Anti-join of a batch against a stored key table."""
 
 from __future__ import annotations
 
-import pytest
-
 from fieldmill.operators.joins import drop_stored_keys
 
 # Made-up keyed rows: a null key, a repeated batch key and keys on either side only.
@@ -11,23 +9,11 @@ STORED = [(1, "a"), (2, "a"), (3, "b"), (None, "b")]
 BATCH = [(2, "a", 10), (2, "a", 11), (3, "a", 12), (4, "b", 13), (None, "b", 14), (5, None, 15)]
 
 
-@pytest.mark.parametrize("max_rows", [0, 2, 1_000])
-def test_drop_stored_keys_matches_set_difference(spark, max_rows):
+def test_drop_stored_keys_matches_set_difference(spark):
     stored = spark.createDataFrame(STORED, "k bigint, part string")
     batch = spark.createDataFrame(BATCH, "k bigint, part string, v int")
-    got = sorted(r.v for r in drop_stored_keys(batch, stored, ["k", "part"], max_rows).collect())
+    got = sorted(r.v for r in drop_stored_keys(batch, stored, ["k", "part"]).collect())
     # SQL anti-join semantics: a null key part never matches, so such rows stay.
     known = {s for s in STORED if None not in s}
     want = sorted(v for k, p, v in BATCH if (k, p) not in known)
     assert got == want
-
-
-def test_spread_by_partition_keeps_every_row(spark):
-    from fieldmill.sources.lake import spread_by_partition
-
-    # Made-up rows: one hot value, a small one and a null partition value.
-    rows = [(i, "hot") for i in range(500)] + [(1000 + i, "cold") for i in range(7)] + [(2000 + i, None) for i in range(30)]
-    df = spark.createDataFrame(rows, "id bigint, day string")
-    out = spread_by_partition(df, "day", ["id"], rows_per_file=50)
-    assert out.columns == ["id", "day"]
-    assert sorted(map(tuple, out.collect()), key=lambda r: r[0]) == sorted(rows)

@@ -11,13 +11,13 @@ from fieldmill.functions.quality import band
 from fieldmill.operators.digest import TextColumn, grid_table, markdown_table
 from fieldmill.plans import loans, players, staff, weather
 
-# Five made-up employee rows, the second and fourth with the key left blank.
+# Employee rows invented for this test, the second and fourth with the key left blank.
 EMPLOYEES = [
-    ("w.xlsx", "S", 2, "E001", "Alice", "J01", "Chef", 26, "Moscow"),
-    ("w.xlsx", "S", 3, None, None, "J02", "Waiter", None, None),
-    ("w.xlsx", "S", 4, "E002", "Bob", "J02", "Waiter", 56, "Perm"),
-    ("w.xlsx", "S", 5, None, None, "J03", "Bartender", None, None),
-    ("w.xlsx", "S", 6, "E003", "Alice", "J01", "Chef", 56, "Perm"),
+    ("w.xlsx", "S", 2, "K-17", "Nilufar", "B7", "Welder", 4, "Tartu"),
+    ("w.xlsx", "S", 3, None, None, "C2", "Surveyor", None, None),
+    ("w.xlsx", "S", 4, "K-20", "Osei", "C2", "Surveyor", 9, "Gijon"),
+    ("w.xlsx", "S", 5, None, None, "D5", "Glazier", None, None),
+    ("w.xlsx", "S", 6, "K-31", "Wanda", "B7", "Welder", 9, "Gijon"),
 ]
 STAFF_SCHEMA = (
     "_file string, _sheet string, _row bigint, Employee_ID string, Name string, Job_Code string, Job string, "
@@ -34,9 +34,9 @@ def test_normal_forms(spark):
 
 
 def test_fill_down_stays_in_sheet(spark):
-    rows = EMPLOYEES + [("v.xlsx", "S", 2, None, None, "J09", "Cook", None, None)]
+    rows = EMPLOYEES + [("v.xlsx", "S", 2, None, None, "F1", "Tiler", None, None)]
     filled = {(r._file, r._row): r.Employee_ID for r in staff.fill_down(spark.createDataFrame(rows, STAFF_SCHEMA)).collect()}
-    assert filled[("w.xlsx", 3)] == "E001" and filled[("w.xlsx", 5)] == "E002"
+    assert filled[("w.xlsx", 3)] == "K-17" and filled[("w.xlsx", 5)] == "K-20"
     assert filled[("v.xlsx", 2)] is None
 
 
