@@ -123,7 +123,7 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> Dat
     edges = marks.filter("key is not null")
     # at most two keys for each partition of the sorted rows
     common = edges.groupBy("key").agg(F.sum(F.col("fresh").cast("int")).alias("n"), F.max("doc_id").alias("holder")).filter(F.col("n") >= min_docs)
-    late = edges.join(common, "key").filter("doc_id <> holder").select("doc_id", "line")
+    late = edges.join(F.broadcast(common), "key").filter("doc_id <> holder").select("doc_id", "line")
     dropped = marks.filter("key is null").select("doc_id", "line").union(late).groupBy("doc_id").agg(F.collect_set("line").alias("dropped"), (F.max("line") + 1).alias("n_lines"))
     return dropped.mapInArrow(_pack, BITMAPS)
 

@@ -190,7 +190,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     )
     rows = _bands(reps)
     heads = rows.groupBy("band", "key").agg(F.min(F.struct("id", "n_shingles")).alias("head"), F.count("*").alias("size")).filter("size > 1")
-    rows = cut_lineage(rows.join(heads.drop("size"), ["band", "key"]), "bands")  # groups of several members only
+    heads = cut_lineage(heads.drop("size"), "heads")  # stored, so that Spark can split a large group in the join
+    rows = cut_lineage(rows.join(heads, ["band", "key"]), "bands")  # groups of several members only
 
     def stars(members: DataFrame) -> DataFrame:
         """Each member of a band group with the group's head."""

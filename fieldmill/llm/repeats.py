@@ -129,7 +129,8 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).filter("doc_id is not null")
     every = docs.mapInArrow(_find_contexts, CONTEXTS)
-    shared = every.groupBy("anchor").agg(F.count("*").alias("held")).filter("held > 1").select("anchor")
+    # Stored before the join, so that Spark can split a very frequent anchor there.
+    shared = cut_lineage(every.groupBy("anchor").agg(F.count("*").alias("held")).filter("held > 1").select("anchor"), "anchors")
     found = cut_lineage(every.join(shared, "anchor"), "contexts")
 
     earliest = cut_lineage(found.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "start", "n", "lead")).alias("first")), "earliest")
