@@ -125,8 +125,9 @@ def _own_shingles(docs: DataFrame, members: DataFrame, n: int) -> DataFrame:
     return members.join(alone.groupBy("id").agg(F.count("*").alias("own")), "id", "left").select("id", F.coalesce("own", F.lit(0)).alias("own"))
 
 
-def _confirm(pairs: DataFrame, reps: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Keep the pairs (a, b) whose full sets reach the threshold."""
+def _compare(pairs: DataFrame, reps: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """Compare the full sets of the likely ones among ``pairs`` (a, b): ``both`` counts the shingles
+    they share, and ``linked`` tells whether that reaches the threshold."""
     margin = 6 * np.sqrt(percent / 100 * (1 - percent / 100) / REGISTERS)
 
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,12 +149,13 @@ def _confirm(pairs: DataFrame, reps: DataFrame, docs: DataFrame, n: int, percent
 
     def same(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
+            shared, linked = [], []
             for x, y in zip(batch.column("sa"), batch.column("sb"), strict=True):
                 x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
                 both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                shared.append(both)
+                linked.append(100 * both >= percent * (len(x) + len(y) - both))
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(shared, pa.int64()), pa.array(linked, pa.bool_())], names=["a", "b", "both", "linked"])
 
     sig = reps.select("doc_id", "n_shingles", "registers")
     a = sig.withColumnsRenamed({"doc_id": "a", "n_shingles": "na", "registers": "ra"})
@@ -164,7 +166,7 @@ def _confirm(pairs: DataFrame, reps: DataFrame, docs: DataFrame, n: int, percent
     return (
         close.join(full.withColumnsRenamed({"doc_id": "a", "shingles": "sa"}), "a")
         .join(full.withColumnsRenamed({"doc_id": "b", "shingles": "sb"}), "b")
-        .mapInArrow(same, "a long, b long")
+        .mapInArrow(same, "a long, b long, both long, linked boolean")
     )
 
 
@@ -193,6 +195,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     heads = cut_lineage(heads.drop("size"), "heads")  # stored, so that Spark can split a large group in the join
     rows = cut_lineage(rows.join(heads, ["band", "key"]), "bands")  # groups of several members only
 
+    # The texts are shuffled once, here, and in the same way at any size; all later steps read only these.
+    known = cut_lineage(known.join(rows.select(F.col("id").alias("doc_id")).distinct().hint("merge"), "doc_id", "left_semi"), "candidates")
+
     def stars(members: DataFrame) -> DataFrame:
         """Each member of a band group with the group's head."""
         pairs = members.select(F.least("head.id", "id").alias("a"), F.greatest("head.id", "id").alias("b"), F.col("head.n_shingles").alias("na"), F.col("n_shingles").alias("nb"))
@@ -205,25 +210,37 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         largest = parts.groupBy("band", "key").agg(F.max(F.struct("size", "component"))["component"].alias("main"), F.count("*").alias("parts")).filter("parts > 1")
         return cut_lineage(placed.join(largest.drop("parts"), ["band", "key"]), "unsettled")
 
-    tried = stars(rows)
-    links = cut_lineage(_confirm(tried, reps, known, shingle_words, percent), "links")
+    def compare(pairs: DataFrame) -> DataFrame:
+        return cut_lineage(_compare(pairs, reps, known, shingle_words, percent), "compared")
+
+    links = compare(stars(rows)).filter("linked").select("a", "b")
     left = unsettled(rows, links)
 
     own = cut_lineage(_own_shingles(known, left.select("id").distinct(), shingle_words), "own")
     left = left.drop("head").join(own, "id")
     centre = left.groupBy("band", "key").agg(F.min(F.struct("own", "id", "n_shingles")).alias("head"))
-    again = stars(left.join(centre, ["band", "key"])).join(tried, ["a", "b"], "left_anti")
-    links = cut_lineage(links.union(_confirm(again, reps, known, shingle_words, percent)), "links")
-    left = unsettled(left, links)
+    left = cut_lineage(left.join(centre, ["band", "key"]), "centred")
+    compared = compare(stars(left))
+    links = links.union(compared.filter("linked").select("a", "b"))
+    # ``common``: shingles shared with the centre, at most; ``other``: the rest, without the member's own
+    left = (
+        unsettled(left, links).withColumns({"a": F.least("head.id", "id"), "b": F.greatest("head.id", "id")})
+        .join(compared.select("a", "b", "both"), ["a", "b"], "left").drop("a", "b")
+        .withColumn("common", F.when(F.col("head.id") == F.col("id"), F.col("n_shingles")).otherwise(F.col("both")))
+        .withColumn("other", F.col("n_shingles") - F.col("common") - F.col("own"))
+    )
+    left = cut_lineage(left, "unsettled")
 
+    # Two members share what both have of the centre and, beyond it, only shingles that are neither's own.
     x, y = left.filter("component <> main").alias("x"), left.alias("y")
-    shared = "least(x.n_shingles - x.own, y.n_shingles - y.own)"  # at most
+    by_centre = "if(x.common is null or y.common is null, x.n_shingles, least(x.common, y.common) + greatest(0, least(x.other, y.other)))"
+    shared = f"least(x.n_shingles - x.own, y.n_shingles - y.own, {by_centre})"  # at most
     possible = f"100 * {shared} >= {percent} * (x.n_shingles + y.n_shingles - {shared})"
     rest = (
         x.join(y, F.expr(f"x.band = y.band and x.key = y.key and x.component <> y.component and (y.component = y.main or x.id < y.id) and {possible}"))
         .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
     )
-    joined = components(links.union(_confirm(rest, reps, known, shingle_words, percent)))
+    joined = components(links.union(compare(rest).filter("linked").select("a", "b")))
 
     members = signed.select("doc_id", "n_shingles", "digest").join(
         reps.select("digest", F.col("doc_id").alias("id")).join(joined, "id", "left").select("digest", F.coalesce("component", "id").alias("component")), "digest"
