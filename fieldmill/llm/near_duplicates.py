@@ -103,12 +103,10 @@ def signatures(docs: DataFrame, n: int) -> DataFrame:
 
 
 def _bands(reps: DataFrame) -> DataFrame:
-    """(band, key, id) for every representative and group of registers."""
-    wide = [
-        F.struct(F.lit(i).alias("band"), F.substring("registers", 1 + i * 2 * BAND, 2 * BAND).alias("key"))
-        for i in range(REGISTERS // BAND)
-    ]
-    return reps.select(F.inline(F.array(*wide)), F.col("doc_id").alias("id"), "n_shingles")
+    """(band, id) for every representative and group of registers; ``band`` hashes which group
+    it is and what it holds."""
+    wide = [F.xxhash64(F.lit(i), F.substring("registers", 1 + i * 2 * BAND, 2 * BAND)) for i in range(REGISTERS // BAND)]
+    return reps.select(F.explode(F.array(*wide)).alias("band"), F.col("doc_id").alias("id"), "n_shingles")
 
 
 def _own_shingles(docs: DataFrame, members: DataFrame, n: int) -> DataFrame:
@@ -191,9 +189,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         "representatives",
     )
     rows = _bands(reps)
-    heads = rows.groupBy("band", "key").agg(F.min(F.struct("id", "n_shingles")).alias("head"), F.count("*").alias("size")).filter("size > 1")
+    heads = rows.groupBy("band").agg(F.min(F.struct("id", "n_shingles")).alias("head"), F.count("*").alias("size")).filter("size > 1")
     heads = cut_lineage(heads.drop("size"), "heads")  # stored, so that Spark can split a large group in the join
-    rows = cut_lineage(rows.join(heads, ["band", "key"]), "bands")  # groups of several members only
+    rows = cut_lineage(rows.join(heads, "band"), "bands")  # groups of several members only
 
     # The texts are shuffled once, here, and in the same way at any size; all later steps read only these.
     known = cut_lineage(known.join(rows.select(F.col("id").alias("doc_id")).distinct().hint("merge"), "doc_id", "left_semi"), "candidates")
@@ -206,9 +204,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     def unsettled(members: DataFrame, links: DataFrame) -> DataFrame:
         """The groups that ``links`` leave in several pieces, with each member's piece and the group's largest."""
         placed = members.drop("component", "main").join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
-        parts = placed.groupBy("band", "key", "component").agg(F.count("*").alias("size"))
-        largest = parts.groupBy("band", "key").agg(F.max(F.struct("size", "component"))["component"].alias("main"), F.count("*").alias("parts")).filter("parts > 1")
-        return cut_lineage(placed.join(largest.drop("parts"), ["band", "key"]), "unsettled")
+        parts = placed.groupBy("band", "component").agg(F.count("*").alias("size"))
+        largest = parts.groupBy("band").agg(F.max(F.struct("size", "component"))["component"].alias("main"), F.count("*").alias("parts")).filter("parts > 1")
+        return cut_lineage(placed.join(largest.drop("parts"), "band"), "unsettled")
 
     def compare(pairs: DataFrame) -> DataFrame:
         return cut_lineage(_compare(pairs, reps, known, shingle_words, percent), "compared")
@@ -218,8 +216,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     own = cut_lineage(_own_shingles(known, left.select("id").distinct(), shingle_words), "own")
     left = left.drop("head").join(own, "id")
-    centre = left.groupBy("band", "key").agg(F.min(F.struct("own", "id", "n_shingles")).alias("head"))
-    left = cut_lineage(left.join(centre, ["band", "key"]), "centred")
+    centre = left.groupBy("band").agg(F.min(F.struct("own", "id", "n_shingles")).alias("head"))
+    left = cut_lineage(left.join(centre, "band"), "centred")
     compared = compare(stars(left))
     links = links.union(compared.filter("linked").select("a", "b"))
     # ``common``: shingles shared with the centre, at most; ``other``: the rest, without the member's own
@@ -237,7 +235,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     shared = f"least(x.n_shingles - x.own, y.n_shingles - y.own, {by_centre})"  # at most
     possible = f"100 * {shared} >= {percent} * (x.n_shingles + y.n_shingles - {shared})"
     rest = (
-        x.join(y, F.expr(f"x.band = y.band and x.key = y.key and x.component <> y.component and (y.component = y.main or x.id < y.id) and {possible}"))
+        x.join(y, F.expr(f"x.band = y.band and x.component <> y.component and (y.component = y.main or x.id < y.id) and {possible}"))
         .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
     )
     joined = components(links.union(compare(rest).filter("linked").select("a", "b")))
