@@ -201,9 +201,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         pairs = members.select(F.least("head.id", "id").alias("a"), F.greatest("head.id", "id").alias("b"), F.col("head.n_shingles").alias("na"), F.col("n_shingles").alias("nb"))
         return pairs.filter("a <> b").filter(f"100 * least(na, nb) >= {percent} * greatest(na, nb)").select("a", "b").distinct()
 
-    def unsettled(members: DataFrame, links: DataFrame) -> DataFrame:
-        """The groups that ``links`` leave in several pieces, with each member's piece and the group's largest."""
-        placed = members.drop("component", "main").join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    def unsettled(members: DataFrame, joined: DataFrame) -> DataFrame:
+        """The groups that are still in several pieces, with each member's piece and the group's largest."""
+        placed = members.drop("component", "main").join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
         parts = placed.groupBy("band", "component").agg(F.count("*").alias("size"))
         largest = parts.groupBy("band").agg(F.max(F.struct("size", "component"))["component"].alias("main"), F.count("*").alias("parts")).filter("parts > 1")
         return cut_lineage(placed.join(largest.drop("parts"), "band"), "unsettled")
@@ -211,18 +211,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     def compare(pairs: DataFrame) -> DataFrame:
         return cut_lineage(_compare(pairs, reps, known, shingle_words, percent), "compared")
 
-    links = compare(stars(rows)).filter("linked").select("a", "b")
-    left = unsettled(rows, links)
+    def extended(joined: DataFrame, compared: DataFrame) -> DataFrame:
+        """``joined`` (id, component) with the new links; one edge per document stands for all earlier links."""
+        return components(joined.union(compared.filter("linked").select("a", "b")).toDF("a", "b"))
+
+    joined = components(compare(stars(rows)).filter("linked"))
+    left = unsettled(rows, joined)
 
     own = cut_lineage(_own_shingles(known, left.select("id").distinct(), shingle_words), "own")
     left = left.drop("head").join(own, "id")
     centre = left.groupBy("band").agg(F.min(F.struct("own", "id", "n_shingles")).alias("head"))
     left = cut_lineage(left.join(centre, "band"), "centred")
     compared = compare(stars(left))
-    links = links.union(compared.filter("linked").select("a", "b"))
+    joined = extended(joined, compared)
     # ``common``: shingles shared with the centre, at most; ``other``: the rest, without the member's own
     left = (
-        unsettled(left, links).withColumns({"a": F.least("head.id", "id"), "b": F.greatest("head.id", "id")})
+        unsettled(left, joined).withColumns({"a": F.least("head.id", "id"), "b": F.greatest("head.id", "id")})
         .join(compared.select("a", "b", "both"), ["a", "b"], "left").drop("a", "b")
         .withColumn("common", F.when(F.col("head.id") == F.col("id"), F.col("n_shingles")).otherwise(F.col("both")))
         .withColumn("other", F.col("n_shingles") - F.col("common") - F.col("own"))
@@ -238,7 +242,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         x.join(y, F.expr(f"x.band = y.band and x.component <> y.component and (y.component = y.main or x.id < y.id) and {possible}"))
         .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
     )
-    joined = components(links.union(compare(rest).filter("linked").select("a", "b")))
+    joined = extended(joined, compare(rest))
 
     members = signed.select("doc_id", "n_shingles", "digest").join(
         reps.select("digest", F.col("doc_id").alias("id")).join(joined, "id", "left").select("digest", F.coalesce("component", "id").alias("component")), "digest"

@@ -10,7 +10,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from fieldmill.llm import chat, decontamination, importance, line_dedup, mixing, near_duplicates, quality_rules, repeats, toxicity, warc
+from fieldmill.llm import chat, decontamination, groups, importance, line_dedup, mixing, near_duplicates, quality_rules, repeats, toxicity, warc
 
 SPACE = " \t\n\x0b\x0c\r"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -223,3 +223,14 @@ def test_archive_round_trip(spark, scratch_dir):
         assert page == 1 or bytes(found[page].payload) == data
     assert [(r.record_type, r.refers_to) for r in (found[1], found[2], found[4])] == [("revisit", 2), ("response", None), ("response", None)]
     assert found[3].url == "x%0D%0Ay" and warc.read_archive(index.filter("record_id = 'urn:page:7'")).count() == 1
+
+
+def test_components_reach_the_smallest_vertex(spark):
+    chain = [(i, i + 1) for i in range(100, 120)]
+    zigzag = [(200, 250), (250, 201), (201, 240), (240, 202), (202, 230)]
+    star = [(399, i) for i in range(300, 310)]
+    edges = [*chain, *zigzag, *star, (7, 7), (5, 3), (3, 5)]
+    expected = {v: next(low for low in (300, 200, 100, 3) if v >= low) for a, b in edges if a != b for v in (a, b)}
+    found = groups.components(spark.createDataFrame(edges, "a long, b long")).collect()
+    assert sorted((r.id, r.component) for r in found) == sorted(expected.items())
+    assert groups.components(spark.createDataFrame([(7, 7)], "a long, b long")).count() == 0
