@@ -5,7 +5,8 @@
    hash it saw, the count of leading zeros and a few bits of mantissa (16 bits in all).
 2. Documents with equal sets collapse to one representative before anything is compared.
 3. Four registers at a time form a band. Representatives that agree on a band are
-   candidates: first each against the smallest id of its band group; in groups that are then
+   candidates: first each against one document, of those with the smallest id in its band
+   groups the one it meets most often; in groups that are then
    still in several pieces, each against the member with the fewest shingles of its own (the
    common ancestor, if the group is made of edited copies); and at last the members outside
    the largest piece against the others, except where the counts of own shingles rule a link
@@ -197,9 +198,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     known = cut_lineage(known.join(rows.select(F.col("id").alias("doc_id")).distinct().hint("merge"), "doc_id", "left_semi"), "candidates")
 
     def stars(members: DataFrame) -> DataFrame:
-        """Each member of a band group with the group's head."""
+        """Each member of a band group with the group's head, and in how many groups they meet."""
         pairs = members.select(F.least("head.id", "id").alias("a"), F.greatest("head.id", "id").alias("b"), F.col("head.n_shingles").alias("na"), F.col("n_shingles").alias("nb"))
-        return pairs.filter("a <> b").filter(f"100 * least(na, nb) >= {percent} * greatest(na, nb)").select("a", "b").distinct()
+        return pairs.filter("a <> b").filter(f"100 * least(na, nb) >= {percent} * greatest(na, nb)").groupBy("a", "b").agg(F.count("*").alias("met"))
 
     def unsettled(members: DataFrame, joined: DataFrame) -> DataFrame:
         """The groups that are still in several pieces, with each member's piece and the group's largest."""
@@ -215,14 +216,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         """``joined`` (id, component) with the new links; one edge per document stands for all earlier links."""
         return components(joined.union(compared.filter("linked").select("a", "b")).toDF("a", "b"))
 
-    joined = components(compare(stars(rows)).filter("linked"))
+    # Heads have smaller ids, so ``b`` is the member; it is compared with the head it meets most often.
+    closest = stars(rows).groupBy("b").agg(F.max_by("a", F.struct("met", -F.col("a"))).alias("a")).select("a", "b")
+    joined = components(compare(closest).filter("linked"))
     left = unsettled(rows, joined)
 
     own = cut_lineage(_own_shingles(known, left.select("id").distinct(), shingle_words), "own")
     left = left.drop("head").join(own, "id")
     centre = left.groupBy("band").agg(F.min(F.struct("own", "id", "n_shingles")).alias("head"))
     left = cut_lineage(left.join(centre, "band"), "centred")
-    compared = compare(stars(left))
+    compared = compare(stars(left).select("a", "b"))
     joined = extended(joined, compared)
     # ``common``: shingles shared with the centre, at most; ``other``: the rest, without the member's own
     left = (
