@@ -350,31 +350,26 @@ def open_backlog_daily(log: DataFrame) -> DataFrame:
     """Tickets open at the end of every day, and tickets opened that day.
 
     Each timeline row with an open status covers the day ends from its own date up to the
-    day before its next row's date; a +1/-1 change per day and a running sum over the
-    (calendar-sized) day table give the backlog without expanding rows per day.
+    day before its next row's date. One pass over the timeline turns rows into +1/-1 changes
+    per day; a running sum over the (calendar-sized) day table gives the backlog.
     """
-    tl = timeline_frame(log).withColumns(
-        {
-            "_day": F.to_date("StatusTime"),
-            "_next_day": F.to_date(epoch_to_time("_next")),
-            "_open": ~F.coalesce(F.col("Status").isin(*FINISHED_STATUSES), F.lit(False)),
-        }
+    tl = timeline_frame(log, [Scan.prev("_before", F.lit(1))])
+    is_open = (~F.coalesce(F.col("Status").isin(*FINISHED_STATUSES), F.lit(False))).cast("int")
+    begins = F.struct(F.to_date("StatusTime").alias("day"), is_open.alias("change"), F.col("_before").isNull().cast("int").alias("opened"))
+    ends = F.struct(F.to_date(epoch_to_time("_next")).alias("day"), (-is_open).alias("change"), F.lit(0).alias("opened"))
+    days = (
+        tl.select(F.inline(F.array(begins, ends))).filter("day is not null")
+        .groupBy("day").agg(F.sum("change").alias("change"), F.sum("opened").alias("opened"))
     )
-    open_rows = tl.filter(F.col("_open"))
-    starts = open_rows.select(F.col("_day").alias("day"), F.lit(1).alias("d"))
-    ends = open_rows.filter(F.col("_next_day").isNotNull()).select(F.col("_next_day").alias("day"), F.lit(-1).alias("d"))
-    deltas = starts.unionByName(ends).groupBy("day").agg(F.sum("d").alias("delta"))
-    firsts = tl.groupBy("Tiket").agg(F.min("_day").alias("day")).groupBy("day").agg(F.count(F.lit(1)).alias("opened"))
-    bounds = tl.agg(F.min("_day").alias("lo"), F.max("_day").alias("hi"))
-    days = bounds.select(F.explode(F.sequence("lo", "hi")).alias("day"))
-    # The day table has one row per calendar day in the log's span: its size is bounded by
-    # the calendar, not by the data volume, so one ordered window over it is cheap.
-    w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    filled = days.join(deltas, "day", "left").join(firsts, "day", "left")
-    return filled.select(
-        "day",
-        F.sum(F.coalesce("delta", F.lit(0))).over(w).cast("bigint").alias("open_tickets"),
-        F.coalesce("opened", F.lit(0)).cast("bigint").alias("opened"),
+    # The day table has at most one row per calendar day in the log's span: its size is bounded
+    # by the calendar, not by the data volume, so one ordered window over it is cheap.
+    w = Window.orderBy("day")
+    totals = days.select("day", "opened", F.sum("change").over(w).alias("open_tickets"), F.lead("day").over(w).alias("next_day"))
+    last = F.coalesce(F.date_sub("next_day", 1), F.col("day"))  # days without changes keep the total
+    return totals.select(F.explode(F.sequence("day", last)).alias("on"), "day", "open_tickets", "opened").select(
+        F.col("on").alias("day"),
+        F.col("open_tickets").cast("bigint"),
+        F.when(F.col("on") == F.col("day"), F.col("opened")).otherwise(0).cast("bigint").alias("opened"),
     )
 
 
