@@ -2,7 +2,7 @@
 
 Every document is profiled on its own (words, symbols, repeated lines, repeated three-word
 runs). Then the hashes of its lines are counted over all documents of its host (the
-``source``): a line found in too many of them is page furniture, not content. A document that
+``source``): a line found in several different ones is page furniture, not content. A document that
 consists mostly of such lines is rejected. Texts are read once; afterwards only line hashes
 and counts move. All steps are DataFrame expressions.
 """
@@ -66,26 +66,22 @@ def profile(docs: DataFrame) -> DataFrame:
     )
 
 
-def judge(docs: DataFrame, min_docs: int = 10, max_share: float = 0.05, min_left: float = 0.5) -> DataFrame:
+def judge(docs: DataFrame, min_docs: int = 10, min_left: float = 0.5) -> DataFrame:
     """Profile every document and decide whether it is kept.
 
-    A line (compared without case and spacing) is furniture of a host if at least
-    ``min_docs`` and more than ``max_share`` of the host's documents hold it. A document fails
+    A line (compared without case and spacing) is furniture of a host if at least ``min_docs``
+    different documents of the host hold it, however many documents the host has. Documents with the
+    same lines count once, so copies of one text don't make its content furniture. A document fails
     if it has fewer than 50 words, if more than half of its words lie in three-word runs that it
     repeats, or if less than ``min_left`` of its words are outside furniture lines.
 
     Null and empty texts have no words, so they fail. Null is a host of its own. Only doc_id,
-    text and source are read; repeated rows count as documents of their own, but rows that
-    share a doc_id share their furniture words.
+    text and source are read; rows may repeat, but rows that share a doc_id share their furniture words.
     """
     base = cut_lineage(profile(docs), "profiles")
-    sizes = base.groupBy("host").agg(F.count("*").alias("docs"))
-    keys = base.select("host", F.explode(F.array_distinct(F.transform("lines", lambda x: x["key"]))).alias("key"))
-    furniture = cut_lineage(
-        keys.groupBy("host", "key").agg(F.count("*").alias("held")).filter(F.col("held") >= min_docs)
-        .join(sizes, "host").filter(F.col("held") > max_share * F.col("docs")).select("host", "key"),
-        "furniture",
-    )
+    different = base.select("host", F.array_distinct(F.transform("lines", lambda x: x["key"])).alias("keys")).distinct()
+    keys = different.select("host", F.explode("keys").alias("key"))
+    furniture = cut_lineage(keys.groupBy("host", "key").agg(F.count("*").alias("held")).filter(F.col("held") >= min_docs).select("host", "key"), "furniture")
     removed = base.select("doc_id", "host", F.inline("lines")).join(furniture, ["host", "key"], "left_semi").groupBy("doc_id").agg(F.sum("n").alias("removed"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     left = F.col("n_words") - F.coalesce("removed", F.lit(0))

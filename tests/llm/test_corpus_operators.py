@@ -170,6 +170,14 @@ def test_furniture_lines_reject_depleted_documents(spark):
     assert kept == {i: i >= 12 for i in range(24)}
 
 
+def test_furniture_does_not_depend_on_the_size_of_the_host(spark):
+    menu = " ".join(f"menu{i}" for i in range(60))
+    body = lambda i, n: " ".join(f"w{i}x{j}" for j in range(n))
+    texts = [f"{menu}\n{body(i, 20)}" for i in range(12)] + [f"{body('copy', 60)}\n{body('same', 60)}"] * 15 + [body(i, 60) for i in range(27, 400)]
+    kept = {r.doc_id: r.kept for r in quality_rules.judge(spark.createDataFrame([(i, t, "", "site", 0, "") for i, t in enumerate(texts)], DOCS)).collect()}
+    assert kept == {i: i >= 12 for i in range(400)}  # 3 per cent hold the menu; copies of one text stay
+
+
 def test_importance_keeps_what_resembles_the_target(spark, docs, nothing):
     rnd = random.Random(2)
     good, poor = ([f"{p}{i}" for i in range(60)] for p in ("good", "poor"))
