@@ -76,16 +76,16 @@ def schedule(targets: DataFrame, slots: int) -> DataFrame:
     return ranked.unionByName(late)
 
 
-def mix(docs: DataFrame, block_words: int = 512, seed: int = 11) -> tuple[DataFrame, DataFrame]:
+def mix(docs: DataFrame, block_words: int = 512, seed: int = 11, carry: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Plan a mix of all documents that holds about as many words as they do.
 
     Returns two tables. The first has a row per document: doc_id, size (its words), source_size,
-    target, and row_no, its key in the second. The second lists what the mix takes: slot, row_no,
+    target, row_no, its key in the second, and the columns named in ``carry``. The second lists what the mix takes: slot, row_no,
     first_word, n_words. No document is taken more than ``MAX_REPEATS`` times, and reruns give
     the same mix. Documents without words (null, empty or blank texts) are never taken. Only
-    doc_id, source and text are read; rows may repeat.
+    doc_id, source, text and ``carry`` are read; rows may repeat.
     """
-    sizes = docs.select("doc_id", F.col("source").cast("string").alias("source"), F.regexp_count(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit(WORD)).cast("long").alias("size"))
+    sizes = docs.select("doc_id", *carry, F.col("source").cast("string").alias("source"), F.regexp_count(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit(WORD)).cast("long").alias("size"))
     sizes = cut_lineage(sizes.withColumn("order", F.xxhash64(F.lit(seed), "doc_id")), "sizes")
     targets = cut_lineage(source_targets(sizes), "targets")
     total = (targets.select("total").first() or [0])[0] or 0
@@ -105,7 +105,7 @@ def mix(docs: DataFrame, block_words: int = 512, seed: int = 11) -> tuple[DataFr
     taken = parts.join(plan, ["source_no", "block"]).select(
         "slot", "row_no", (begin - F.col("from")).alias("first_word"), (F.least("to", (F.col("block") + 1) * F.col("length")) - begin).alias("n_words")
     )
-    return placed.select("doc_id", "size", "source_size", "target", "row_no"), taken
+    return placed.select("doc_id", "size", "source_size", "target", "row_no", *carry), taken
 
 
 def mixed_words(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,8 +117,11 @@ def mixed_words(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pipeline stage: the documents that the mix takes, each with its ``slots`` (position in
-    the mix, first word and number of words). Sort the exploded slots to read the mix in order."""
-    rows, taken = mix(docs)
+    the mix, first word and number of words). Sort the exploded slots to read the mix in order.
+    Every row has slots of its own, also where a doc_id is missing or repeated."""
+    # Stored with their keys, since a second reading could number the rows differently.
+    docs = cut_lineage(docs.withColumn("_mix_key", F.monotonically_increasing_id()), "numbered")
+    rows, taken = mix(docs, carry=("_mix_key",))
     slots = taken.groupBy("row_no").agg(F.sort_array(F.collect_list(F.struct("slot", "first_word", "n_words"))).alias("slots"))
-    drawn = rows.filter("size > 0").join(slots, "row_no").groupBy("doc_id").agg(F.first("slots").alias("slots"))
-    return docs.join(cut_lineage(drawn, "drawn"), "doc_id")
+    drawn = rows.filter("size > 0").join(slots, "row_no").select("_mix_key", "slots")
+    return docs.join(cut_lineage(drawn, "drawn"), "_mix_key").drop("_mix_key")

@@ -146,6 +146,14 @@ def test_mix_reaches_its_targets(docs, nothing):
     assert [x.count() for x in mixing.mix(nothing)] == [0, 0]
 
 
+def test_every_row_has_slots_of_its_own(spark):
+    ids = [1, 2, 2, 2, None, None, 3]
+    rows = [(i, " ".join(["word"] * (n + 5)), "", "a", n, "") for n, i in enumerate(ids)]
+    mixed = mixing.mixed_documents(spark, spark.createDataFrame(rows, DOCS), "").collect()
+    # One source reaches its target with one pass, so every word is taken once.
+    assert sorted((r.n_chars, sum(s.n_words for s in r.slots)) for r in mixed) == [(n, n + 5) for n in range(len(ids))]
+
+
 def test_quality_figures(docs, nothing):
     expected = {}
     for i, text in TEXTS.items():
