@@ -264,6 +264,10 @@ def three_word_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pipeline stage: keep one document of each group of near duplicates."""
+    """Pipeline stage: keep one document of each group of near duplicates, and one row of those that
+    repeat a doc_id with the same text. Rows without a doc_id all stay."""
     gone = near_duplicates(docs).filter("not kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti")
+    left = docs.join(gone, "doc_id", "left_anti")
+    repeated = cut_lineage(docs.filter("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("held")).filter("held > 1").select("doc_id"), "repeated")
+    single = left.join(repeated, "doc_id", "left_anti")
+    return single.unionByName(left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))

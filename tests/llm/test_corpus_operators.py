@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -71,6 +71,12 @@ def test_near_duplicates(docs, nothing, n, percent):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_one_row_of_a_repeated_document_stays(spark):
+    rows = [(1, "a b c"), (1, "a b c"), (1, "a b c"), (2, "d e f"), (2, "g h i"), (3, "a b c"), (4, None), (4, None), (None, "a b c"), (None, "a b c")]
+    left = near_duplicates.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert Counter(map(tuple, left)) == Counter([(1, "a b c"), (2, "d e f"), (2, "g h i"), (4, None), (None, "a b c"), (None, "a b c")])
+
+
 def test_line_dedup(docs, nothing, spark):
     lines = {i: [(x, lower(x.strip(SPACE))) for x in (t or "").split("\n")] for i, t in TEXTS.items()}
     holders = defaultdict(set)
