@@ -40,11 +40,12 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 
 
 def render(conversations: DataFrame) -> DataFrame:
-    """Add ``text``: every turn between markers, with its role (``user`` if null). Markers inside
-    a turn are taken out, so that no turn can end itself or start another."""
+    """Add ``text``: every turn between markers, with its role (``user`` if null). In ``<|`` inside a
+    turn a space parts the two characters, so that no turn can end itself or start another, however its
+    text is put together."""
 
     def clean(value):
-        return F.replace(F.replace(value, F.lit(OPEN), F.lit("")), F.lit(CLOSE), F.lit(""))
+        return F.replace(value, F.lit("<|"), F.lit("< |"))
 
     parts = F.transform("turns", lambda t: F.concat(F.lit(OPEN), clean(F.coalesce(t["role"], F.lit("user"))), F.lit("\n"), clean(F.coalesce(t["text"], F.lit(""))), F.lit(CLOSE + "\n")))
     return conversations.select("conv_id", "n_turns", F.array_join(parts, "").alias("text"))

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldmill.llm.texts import WHITESPACE
+from fieldmill.llm.texts import WHITESPACE, free_name
 from fieldmill.session import cut_lineage, read_table, ship_package
 
 KEYS = "key binary, doc_id long, line int"
@@ -128,6 +128,15 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> Dat
     return dropped.mapInArrow(_pack, BITMAPS)
 
 
+def with_bitmaps(docs: DataFrame) -> DataFrame:
+    """``docs`` with the bitmap of each document as one more, last column. The join is the
+    same at every size, as the bitmaps grow with the corpus."""
+    maps = keep_bitmaps(docs).withColumnRenamed("doc_id", "mapped")
+    return docs.join(maps.hint("merge"), docs["doc_id"] == maps["mapped"], "left").select(
+        *[docs[c] for c in docs.columns], maps["keep"].alias(free_name("keep", docs.columns))
+    )
+
+
 def _kept_text(text: pa.Scalar, keep: pa.Scalar) -> tuple[int, int, bytes]:
     """(lines, lines dropped, the other lines) of a text; lines past the bitmap's end stay."""
     whole = text.as_buffer().to_pybytes() if text.is_valid else b""
@@ -144,25 +153,28 @@ def common_line_digests(spark: SparkSession, folder: str) -> DataFrame:
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_kept_text(t, k) for t, k in zip(batch.column("text"), batch.column("keep"), strict=True)]
+            found = [_kept_text(t, k) for t, k in zip(batch.column("text"), batch.columns[-1], strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.int64()), pa.array([hashlib.sha256(f[2]).hexdigest() for f in found], pa.string())],
                 names=["doc_id", "n_lines", "n_dropped", "kept_sha256"],
             )
 
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return docs.join(keep_bitmaps(docs), "doc_id", "left").mapInArrow(digests, "doc_id long, n_lines long, n_dropped long, kept_sha256 string")
+    return with_bitmaps(docs).mapInArrow(digests, "doc_id long, n_lines long, n_dropped long, kept_sha256 string")
 
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pipeline stage: take common lines out of the texts. Every document stays, and ``n_chars``
-    (if there is such a column) follows the new text."""
+    """Pipeline stage: take common lines out of the texts. Every document stays, ``n_chars`` (if
+    there is such a column) follows the new text, and other columns may have any name."""
+    names = docs.columns
+    place = names.index("text")
 
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [_kept_text(t, k)[2].decode() if k.is_valid else t.as_py() for t, k in zip(batch.column("text"), batch.column("keep"), strict=True)]
-            yield batch.drop_columns(["keep"]).set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
+            columns, keep = batch.columns[:-1], batch.columns[-1]
+            columns[place] = pa.array([_kept_text(t, k)[2].decode() if k.is_valid else t.as_py() for t, k in zip(columns[place], keep, strict=True)], pa.string())
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
     docs = docs.withColumn("text", F.col("text").cast("string"))
-    out = docs.join(keep_bitmaps(docs), "doc_id", "left").select(*[docs[c] for c in docs.columns], "keep").mapInArrow(rebuild, docs.schema)
+    out = with_bitmaps(docs).mapInArrow(rebuild, docs.schema)
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out

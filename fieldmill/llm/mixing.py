@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldmill.llm.texts import free_name
 from fieldmill.session import cut_lineage, read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -118,10 +119,13 @@ def mixed_words(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pipeline stage: the documents that the mix takes, each with its ``slots`` (position in
     the mix, first word and number of words). Sort the exploded slots to read the mix in order.
-    Every row has slots of its own, also where a doc_id is missing or repeated."""
+    Every row has slots of its own, also where a doc_id is missing or repeated. A column named
+    ``slots`` gives way to the new one; all others may have any name."""
+    docs = docs.drop("slots")
+    key = free_name("_mix_key", docs.columns)
     # Stored with their keys, since a second reading could number the rows differently.
-    docs = cut_lineage(docs.withColumn("_mix_key", F.monotonically_increasing_id()), "numbered")
-    rows, taken = mix(docs, carry=("_mix_key",))
+    docs = cut_lineage(docs.withColumn(key, F.monotonically_increasing_id()), "numbered")
+    rows, taken = mix(docs, carry=(key,))
     slots = taken.groupBy("row_no").agg(F.sort_array(F.collect_list(F.struct("slot", "first_word", "n_words"))).alias("slots"))
-    drawn = rows.filter("size > 0").join(slots, "row_no").select("_mix_key", "slots")
-    return docs.join(cut_lineage(drawn, "drawn"), "_mix_key").drop("_mix_key")
+    drawn = rows.filter("size > 0").join(slots, "row_no").select(key, "slots")
+    return docs.join(cut_lineage(drawn, "drawn"), key).drop(key)

@@ -6,12 +6,12 @@
 2. Documents with equal sets collapse to one representative before anything is compared.
 3. Four registers at a time form a band. Representatives that agree on a band are
    candidates: first each against one document, of those with the smallest id in its band
-   groups the one it meets most often; in groups that are then
-   still in several pieces, each against the member with the fewest shingles of its own (the
-   common ancestor, if the group is made of edited copies); and at last the members outside
-   the largest piece against the others, except where the counts of own shingles rule a link
-   out. So a group of thousands of near copies costs a few comparisons per member, and no
-   possible link is left out.
+   groups the one it meets most often; in groups that are then still in several pieces, each
+   against the member with the fewest shingles of its own (the common ancestor, if the group
+   is made of edited copies). Two members that aren't both linked with that centre can only be
+   linked if they differ from it in much the same way, so at last members are joined on the
+   rarest of these differences. So a group of thousands of near copies costs a few comparisons
+   per member, and no possible link is left out.
 4. A candidate pair is dropped early only if the Jaccard similarity estimated from the
    registers, corrected for chance agreement, lies six standard errors below the threshold.
    All other pairs are confirmed on the full shingle sets.
@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldmill.llm.groups import components
@@ -124,6 +124,57 @@ def _own_shingles(docs: DataFrame, members: DataFrame, n: int) -> DataFrame:
     return members.join(alone.groupBy("id").agg(F.count("*").alias("own")), "id", "left").select("id", F.coalesce("own", F.lit(0)).alias("own"))
 
 
+def _alike_beyond_centre(around: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of members of one centre's group that may be linked though one isn't linked
+    with the centre. ``around`` has centre, id and component; pairs within a component are left out.
+
+    A member differs from the centre by the shingles it adds and those it lacks, and two members
+    differ from each other by what only one of these differences holds. So linked members share at
+    least a certain number of differences, and one of those must be among the rarest of both:
+    members are joined on these only, not on their group. ``at`` is a difference's place in a
+    member's list, rarest first, and ``d`` the length of that list.
+    """
+
+    def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for centre, member, component, x, y in zip(*batch.columns, strict=True):
+                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+                only = np.setxor1d(x, y, assume_unique=True).view(np.int64)
+                same = [np.full(len(only), v) for v in (centre.as_py(), member.as_py(), component.as_py(), len(x), len(y), len(only))]
+                yield pa.RecordBatch.from_arrays([pa.array(v) for v in (*same, only)], names=["centre", "id", "component", "n", "n_centre", "d", "difference"])
+
+    sets = _full_sets(docs, around.select("id").union(around.select("centre")), n)
+    both = around.join(sets.toDF("id", "own_set"), "id").join(sets.toDF("centre", "centre_set"), "centre").select("centre", "id", "component", "own_set", "centre_set")
+    rows = cut_lineage(both.mapInArrow(differ, "centre long, id long, component long, n long, n_centre long, d long, difference long"), "differences")
+    held = rows.groupBy("centre", "difference").agg(F.count("*").alias("held")).filter("held > 1")
+    shared = rows.join(held, ["centre", "difference"])
+    member = Window.partitionBy("centre", "id")
+    # differences that no other member has come first in the list
+    at = F.col("d") - F.count("*").over(member) + F.row_number().over(member.orderBy("held", "difference")) - 1
+    near, far = 100 - percent, 100 + percent
+    # A linked pair differs by at most near / far of its shingles; the rest follows from that.
+    shared = shared.withColumn("at", at).withColumn("alone", F.expr(f"{far} * d > {near} * (n + n_centre)"))
+    first = shared.filter(f"alone and {far} * (1 + 2 * at - d) <= {near} * (n + 100 * n / {percent})")
+    other = shared.filter(f"{far} * (d - 2 * at) > {near} * (n_centre - n)")
+    first, other = (cut_lineage(t, "shared-differences") for t in (first, other))
+    enough = f"{far} * (x.d + y.d - 2 * least(x.d - x.at, y.d - y.at)) <= {near} * (x.n + y.n)"
+    pairs = first.alias("x").join(other.alias("y"), F.expr(f"x.centre = y.centre and x.difference = y.difference and x.component <> y.component and {enough}"))
+    return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
+def _full_sets(docs: DataFrame, ids: DataFrame, n: int) -> DataFrame:
+    """(doc_id, shingles): the sorted shingle hashes of the documents in ``ids``."""
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([s.tobytes() for _, s in _sets(part, n)], pa.binary())], names=["doc_id", "shingles"])
+
+    needed = ids.toDF("doc_id").distinct()
+    return cut_lineage(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi").mapInArrow(sets, SETS), "sets")
+
+
 def _compare(pairs: DataFrame, reps: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Compare the full sets of the likely ones among ``pairs`` (a, b): ``both`` counts the shingles
     they share, and ``linked`` tells whether that reaches the threshold."""
@@ -140,12 +191,6 @@ def _compare(pairs: DataFrame, reps: DataFrame, docs: DataFrame, n: int, percent
             near = ((left == right).mean(axis=1) - chance) / (1 - chance)
             yield batch.select(["a", "b"]).filter(pa.array(near >= percent / 100 - margin))
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([s.tobytes() for _, s in _sets(part, n)], pa.binary())], names=["doc_id", "shingles"])
-
     def same(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shared, linked = [], []
@@ -160,8 +205,7 @@ def _compare(pairs: DataFrame, reps: DataFrame, docs: DataFrame, n: int, percent
     a = sig.withColumnsRenamed({"doc_id": "a", "n_shingles": "na", "registers": "ra"})
     b = sig.withColumnsRenamed({"doc_id": "b", "n_shingles": "nb", "registers": "rb"})
     close = cut_lineage(pairs.join(a, "a").join(b, "b").mapInArrow(likely, "a long, b long"), "pairs")
-    needed = close.select(F.col("a").alias("doc_id")).union(close.select("b")).distinct()
-    full = cut_lineage(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi").mapInArrow(sets, SETS), "sets")
+    full = _full_sets(docs, close.select("a").union(close.select("b")), n)
     return (
         close.join(full.withColumnsRenamed({"doc_id": "a", "shingles": "sa"}), "a")
         .join(full.withColumnsRenamed({"doc_id": "b", "shingles": "sb"}), "b")
@@ -227,24 +271,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     left = cut_lineage(left.join(centre, "band"), "centred")
     compared = compare(stars(left).select("a", "b"))
     joined = extended(joined, compared)
-    # ``common``: shingles shared with the centre, at most; ``other``: the rest, without the member's own
-    left = (
-        unsettled(left, joined).withColumns({"a": F.least("head.id", "id"), "b": F.greatest("head.id", "id")})
-        .join(compared.select("a", "b", "both"), ["a", "b"], "left").drop("a", "b")
-        .withColumn("common", F.when(F.col("head.id") == F.col("id"), F.col("n_shingles")).otherwise(F.col("both")))
-        .withColumn("other", F.col("n_shingles") - F.col("common") - F.col("own"))
-    )
-    left = cut_lineage(left, "unsettled")
-
-    # Two members share what both have of the centre and, beyond it, only shingles that are neither's own.
-    x, y = left.filter("component <> main").alias("x"), left.alias("y")
-    by_centre = "if(x.common is null or y.common is null, x.n_shingles, least(x.common, y.common) + greatest(0, least(x.other, y.other)))"
-    shared = f"least(x.n_shingles - x.own, y.n_shingles - y.own, {by_centre})"  # at most
-    possible = f"100 * {shared} >= {percent} * (x.n_shingles + y.n_shingles - {shared})"
-    rest = (
-        x.join(y, F.expr(f"x.band = y.band and x.component <> y.component and (y.component = y.main or x.id < y.id) and {possible}"))
-        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
-    )
+    left = unsettled(left, joined).filter(f"100 * (n_shingles - own) >= {percent} * n_shingles")  # the others are like no one
+    around = left.select(F.col("head.id").alias("centre"), "id", "component").distinct()
+    rest = _alike_beyond_centre(cut_lineage(around, "around-centres"), known, shingle_words, percent)
     joined = extended(joined, compare(rest))
 
     members = signed.select("doc_id", "n_shingles", "digest").join(

@@ -6,7 +6,7 @@ Texts are handled as UTF-8 bytes. A word is a run of bytes other than ASCII whit
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -28,6 +28,14 @@ _LOWER[65:91] += 32
 _CODES = np.random.default_rng(20240501).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def free_name(name: str, taken: Iterable[str]) -> str:
+    """``name``, made longer until no column in ``taken`` has it in any letter case."""
+    taken = {t.lower() for t in taken}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (a bijection)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
