@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,3 +55,11 @@ def load_time(now: dt.datetime | None = None, nearest: bool = False) -> Column:
     if nearest:
         return F.timestamp_seconds(F.round(F.unix_micros(ts) / F.lit(1_000_000.0)).cast("bigint"))
     return F.date_trunc("second", ts)
+
+
+def strict_time(c: Column | str, pattern: str) -> Column:
+    """Read text written exactly as ``pattern`` (such as ``MM-dd-yyyy HH:mm:ss``, all digits given), but
+    for white space around it. Other text, and dates that don't exist, give null."""
+    text = F.regexp_replace(F.col(c) if isinstance(c, str) else c, r"(?U)^\s+|\s+$", "")
+    shape = re.sub(r"[A-Za-z]", r"[0-9]", re.sub(r"([^A-Za-z0-9 ])", r"\\\1", pattern))
+    return F.when(text.rlike(rf"\A{shape}\z"), F.try_to_timestamp(text, F.lit(pattern)))

@@ -172,6 +172,52 @@ def yearly_totals(schedules: DataFrame) -> DataFrame:
     )
 
 
+REPAIR_COLUMNS = [*PAYMENT_KEYS, "payment_date", *AMOUNTS, "restored", "consistent"]
+
+
+def schedule_repair(schedules: DataFrame) -> DataFrame:
+    """Fill null amounts with the only value that the plan's other amounts allow.
+
+    Two rules hold to the cent: a payment is its principal plus its interest, and each balance is
+    the one before it (if that payment exists) less the principal. Principals known from their own
+    row tie balances together, so a plan falls into stretches of payments whose balances all follow
+    from any one of them; a stretch begins where a principal is unknown or the payment before is
+    missing. Such an unknown principal is in turn the difference of the balances around it, once
+    both stretches have one. No other cell is forced.
+
+    Adds ``restored``, the cells filled in the row, and ``consistent``, false on all rows of a plan
+    whose amounts contradict the rules; nothing is filled there. Repairing the result fills
+    nothing. All windows share one shuffle by plan.
+    """
+    plan = Window.partitionBy(*PLAN_KEYS)
+    before = plan.orderBy("payment_no")
+    stretch = Window.partitionBy(*PLAN_KEYS, "_stretch")
+    payment, principal, interest, balance = (F.col(c) for c in AMOUNTS)
+    wide = "decimal(38,2)"
+    follows = F.coalesce(F.lag("payment_no").over(before) == F.col("payment_no") - 1, F.lit(False))
+    rows = unique_payments(schedules).withColumns({"_follows": follows, "_principal": F.coalesce(principal, payment - interest).cast(wide)})
+    tied = F.col("_follows") & F.col("_principal").isNotNull()
+    rows = rows.withColumn("_stretch", F.sum(F.when(tied, 0).otherwise(1)).over(before)).withColumn(
+        # principal repaid since the stretch's first balance
+        "_repaid", F.sum(F.when(tied, F.col("_principal")).otherwise(F.lit(0).cast(wide))).over(stretch.orderBy("payment_no")).cast(wide)
+    )
+    start = balance + F.col("_repaid")
+    rows = rows.withColumns({"_start": F.min(start).over(stretch), "_other_start": F.max(start).over(stretch)})
+    wrong = (F.col("_start") != F.col("_other_start")) | (payment != principal + interest)
+    rows = rows.withColumns({"_balance": F.col("_start") - F.col("_repaid"), "consistent": ~F.max(F.coalesce(wrong, F.lit(False))).over(plan)})
+    across = F.when(F.col("_follows"), F.lag("_balance").over(before) - F.col("_balance"))
+    rows = rows.withColumn("_principal", F.coalesce("_principal", across))
+    forced = {
+        "payment_amount": F.col("_principal") + interest,
+        "principal_payment": F.col("_principal"),
+        "interest_payment": payment - F.col("_principal"),
+        "debt_balance": F.col("_balance"),
+    }
+    filled = {c: F.coalesce(F.col(c), F.when(F.col("consistent"), value)).cast(MONEY) for c, value in forced.items()}
+    restored = sum((F.col(c).isNull() & filled[c].isNotNull()).cast("int") for c in AMOUNTS)
+    return rows.withColumn("restored", restored).withColumns(filled).select(*REPAIR_COLUMNS)
+
+
 # ---------------------------------------------------------------------------------------
 # Entry points: (spark, folder of input tables) -> result DataFrame
 # ---------------------------------------------------------------------------------------
@@ -228,6 +274,19 @@ def loan_scenario_savings(spark: SparkSession, folder: str) -> DataFrame:
     return scenario_savings(_schedules(spark, folder))
 
 
+def loan_schedule_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the repaired schedules, and the plans whose amounts contradict each other in a table
+    of their own (``inconsistent_plans``); returns the repaired schedules."""
+    from fieldmill.session import work_dir
+
+    root = work_dir(spark, "loan_repair")
+    schedule_repair(_schedules(spark, folder)).write.parquet(f"{root}/schedules")
+    repaired = spark.read.parquet(f"{root}/schedules")
+    plans = repaired.filter(~F.col("consistent")).groupBy(*PLAN_KEYS).agg(F.count(F.lit(1)).alias("payments"))
+    plans.write.parquet(f"{root}/inconsistent_plans")
+    return repaired
+
+
 def loan_yearly_totals(spark: SparkSession, folder: str) -> DataFrame:
     return yearly_totals(_schedules(spark, folder))
 

@@ -53,8 +53,9 @@ def unique_events(events: DataFrame, columns: Sequence[str] = COPY_ORDER) -> Dat
 
 
 def sales(events: DataFrame, columns: Sequence[str] = COPY_ORDER) -> DataFrame:
-    """Distinct purchase events. The type filter runs before the de-duplicating shuffle."""
-    return unique_events(events.filter(event_kind("purchase")), columns)
+    """Distinct purchase events. The copy that arrived first decides what an event is, so copies that
+    disagree never make one event both a sale and something else."""
+    return unique_events(events, list(dict.fromkeys([*columns, "event_type"]))).filter(event_kind("purchase")).select("event_id", *columns)
 
 
 def zero_money(c: Column) -> Column:
@@ -104,7 +105,7 @@ def attach_rollups(advertisers: DataFrame, counts: DataFrame, totals: DataFrame)
 
 def advertiser_rollups(advertisers: DataFrame, campaigns: DataFrame, events: DataFrame) -> DataFrame:
     """Every advertiser with its number of campaigns and total sales."""
-    totals = sales_per_advertiser(sales_per_campaign(sales(events)), campaigns)
+    totals = sales_per_advertiser(sales_per_campaign(sales(events, ["campaign_id", "revenue"])), campaigns)
     return attach_rollups(advertisers, campaign_counts(campaigns), totals)
 
 
@@ -153,7 +154,7 @@ def register_sales_country_view(
     ``cache=True`` also materialises it (memory, then disk) for several reports in a row.
     """
     embedded = shopper_country_embed(shoppers, countries).select("shopper_id", "country_name", "region_name")
-    s = sales(events).select("event_id", "ts", "shopper_id", "campaign_id", "revenue")
+    s = sales(events, ["ts", "shopper_id", "campaign_id", "revenue"])
     left_join_skipping_null_keys(s, embedded, ["shopper_id"]).createOrReplaceTempView(SALES_COUNTRY_VIEW)
     if cache:
         events.sparkSession.catalog.cacheTable(SALES_COUNTRY_VIEW)
@@ -196,7 +197,7 @@ def latest_product_audience(
     if since.tzinfo is None:
         since = since.replace(tzinfo=dt.timezone.utc)
     latest = products.filter(F.col("released_at") >= F.lit(since)).select("product_id")
-    bought = sales(events.filter(F.col("shopper_id").isNotNull())).join(latest, "product_id", "left_semi")
+    bought = sales(events, ["ts", "shopper_id", "product_id"]).filter(F.col("shopper_id").isNotNull()).join(latest, "product_id", "left_semi")
     per_shopper = bought.groupBy("shopper_id").agg(
         F.count_distinct("product_id").alias("latest_products"), F.max("ts").alias("last_bought")
     )
@@ -285,7 +286,7 @@ def campaign_distinct_shoppers_approx(events: DataFrame, rsd: float = 0.01) -> D
 
 def shopper_lifetime_value(events: DataFrame) -> DataFrame:
     """Per buying shopper: purchases, revenue to date, first and last purchase."""
-    s = sales(events.filter(F.col("shopper_id").isNotNull()))
+    s = sales(events, ["ts", "shopper_id", "revenue"]).filter(F.col("shopper_id").isNotNull())
     return s.groupBy("shopper_id").agg(
         F.count(F.lit(1)).alias("purchases"),
         zero_money(F.sum("revenue")).alias("lifetime_revenue"),
@@ -296,7 +297,7 @@ def shopper_lifetime_value(events: DataFrame) -> DataFrame:
 
 def top_campaigns_by_revenue_monthly(events: DataFrame, n: int = TOP_CAMPAIGNS) -> DataFrame:
     """The ``n`` campaigns with the most revenue per month (ties: smaller campaign id first)."""
-    per = sales(events).groupBy(month_start(F.col("ts")).alias("month"), "campaign_id").agg(
+    per = sales(events, ["ts", "campaign_id", "revenue"]).groupBy(month_start(F.col("ts")).alias("month"), "campaign_id").agg(
         zero_money(F.sum("revenue")).alias("revenue"), F.count(F.lit(1)).alias("purchases")
     )
     w = Window.partitionBy("month").orderBy(F.desc("revenue"), F.asc("campaign_id"))

@@ -3,10 +3,7 @@
 # The copy kept per event id: earliest arrival, then the other columns in order, nulls first.
 _COPY_ORDER = "event_id, received_at NULLS FIRST, ts NULLS FIRST, shopper_id NULLS FIRST, campaign_id NULLS FIRST, event_type NULLS FIRST, product_id NULLS FIRST, revenue NULLS FIRST"
 _UNIQUE = f"u AS (SELECT DISTINCT ON (event_id) * FROM ad_events ORDER BY {_COPY_ORDER})"
-_SALES = (
-    "s AS (SELECT DISTINCT ON (event_id) * FROM ad_events WHERE lower(event_type) = 'purchase' "
-    f"ORDER BY {_COPY_ORDER})"
-)
+_SALES = f"s AS (SELECT * FROM (SELECT DISTINCT ON (event_id) * FROM ad_events ORDER BY {_COPY_ORDER}) WHERE lower(event_type) = 'purchase')"
 
 ADVERTISER_ROLLUPS_SQL = f"""
 WITH {_SALES},

@@ -17,6 +17,9 @@ SHEET_KEYS = ["_file", "_sheet"]
 FILLED = ["Employee_ID", "Name", "City_code", "Home_city"]
 OUTPUT_COLUMNS = ["Employee_ID", "Name", "Job_Code", "Job", "City_code", "Home_city"]
 
+#: What a header row and a detail row say besides the employee's key.
+EMPLOYEE, EMPLOYEE_JOB = ["Name", "City_code", "Home_city"], ["Job_Code", "Job"]
+
 #: Relations of the second normal form: link, employee, job.
 RELATIONS_2NF = {
     "link": ["Employee_ID", "Job_Code"],
@@ -38,13 +41,15 @@ def fill_down(rows: DataFrame, cols: list[str] = FILLED, order: str = "_row") ->
     return rows.withColumns({c: F.last(c, ignorenulls=True).over(w) for c in cols})
 
 
-def sheet_split(rows: DataFrame) -> dict[str, DataFrame]:
-    """Header rows (rows carrying their own key, not de-duplicated) and detail rows (key filled)."""
-    header = rows.filter(F.col("Employee_ID").isNotNull()).select(
-        "_file", "_row", "Employee_ID", "Name", "City_code", "Home_city"
-    )
-    detail = fill_down(rows, ["Employee_ID"]).select("_file", "_row", "Employee_ID", "Job_Code", "Job")
-    return {"header": header, "detail": detail}
+def sheet_split(rows: DataFrame, key: str = "Employee_ID", header: list[str] = EMPLOYEE, detail: list[str] = EMPLOYEE_JOB) -> dict[str, DataFrame]:
+    """Split any sheet whose key cell is only filled on the first row of its group.
+
+    ``header`` has the rows that carry their own ``key``, as stored and not de-duplicated;
+    ``detail`` every row, with the key filled down. Each has the columns named for it.
+    """
+    headers = rows.filter(F.col(key).isNotNull()).select("_file", "_row", key, *header)
+    details = fill_down(rows, [key]).select("_file", "_row", key, *detail)
+    return {"header": headers, "detail": details}
 
 
 def labelled_union(parts: dict[str, DataFrame], label: str, columns: list[str]) -> DataFrame:

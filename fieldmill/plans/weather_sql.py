@@ -106,3 +106,21 @@ WEATHER_ROUTE_DAILY_COUNTS_SQL = f"""
 SELECT City, CAST(Date_time AS DATE) AS day, coalesce(route, 'quarantine') AS route, count(*) AS observations
 FROM ({WEATHER_ROUTE_SQL}) GROUP BY ALL
 """
+
+WEATHER_LOAD_LEDGER_SQL = """
+WITH r AS (SELECT *, date_trunc('day', landed_at - INTERVAL 6 HOUR - INTERVAL 1 MICROSECOND) + INTERVAL 30 HOUR AS loaded_at
+           FROM weather_responses),
+  o AS (SELECT r.service, r.city, r.loaded_at, p.t AS temperature, p.d AS date_time FROM r, LATERAL (
+          SELECT CASE WHEN json_valid(payload) AND service = 'OpenWeather' THEN TRY_CAST(json_extract(payload, '$.main.temp') AS DOUBLE)
+                      WHEN json_valid(payload) AND service = 'Yandex' THEN TRY_CAST(json_extract(payload, '$.fact.temp') AS DOUBLE) END AS t,
+                 CASE WHEN json_valid(payload) AND service = 'OpenWeather'
+                      THEN coalesce(make_timestamp(TRY_CAST(json_extract(payload, '$.dt') AS BIGINT) * 1000000), CAST(fetched_at AS TIMESTAMP))
+                      ELSE CAST(fetched_at AS TIMESTAMP) END AS d) p),
+  k AS (SELECT service, city, date_time, min(loaded_at) AS loaded_at FROM o WHERE temperature IS NOT NULL GROUP BY 1, 2, 3),
+  s AS (SELECT loaded_at, count(*) AS n FROM k GROUP BY 1),
+  c AS (SELECT loaded_at, count(*) AS n, count(*) FILTER (WHERE temperature IS NULL) AS bad FROM o GROUP BY 1),
+  d AS (SELECT unnest(generate_series((SELECT min(loaded_at) FROM c), (SELECT max(loaded_at) FROM c), INTERVAL 1 DAY)) AS loaded_at)
+SELECT d.loaded_at, coalesce(c.n, 0) AS deliveries, coalesce(s.n, 0) AS stored,
+       coalesce(c.n - coalesce(s.n, 0) - c.bad, 0) AS skipped, coalesce(c.bad, 0) AS unusable
+FROM d LEFT JOIN c USING (loaded_at) LEFT JOIN s USING (loaded_at)
+"""

@@ -11,13 +11,16 @@ from fieldmill.functions.quality import band
 from fieldmill.operators.digest import TextColumn, grid_table, markdown_table
 from fieldmill.plans import loans, players, staff, weather
 
-# Employee rows invented for this test, the second and fourth with the key left blank.
+# Made-up rows of two sheets: one begins with a blank key, and one job is spelled two ways.
 EMPLOYEES = [
-    ("w.xlsx", "S", 2, "K-17", "Nilufar", "B7", "Welder", 4, "Tartu"),
-    ("w.xlsx", "S", 3, None, None, "C2", "Surveyor", None, None),
-    ("w.xlsx", "S", 4, "K-20", "Osei", "C2", "Surveyor", 9, "Gijon"),
-    ("w.xlsx", "S", 5, None, None, "D5", "Glazier", None, None),
-    ("w.xlsx", "S", 6, "K-31", "Wanda", "B7", "Welder", 9, "Gijon"),
+    ("crew.xlsx", "North", 2, None, None, "pilot", "Pilot", None, None),
+    ("crew.xlsx", "North", 3, "e1", "Ivo", "pilot", "Pilot", 30, "Brno"),
+    ("crew.xlsx", "North", 4, None, None, "cook", "Cook", None, None),
+    ("crew.xlsx", "North", 5, None, None, "nurse", "Nurse", None, None),
+    ("crew.xlsx", "South", 2, "e2", "Mai", "cook", "cook", 31, "Hue"),
+    ("crew.xlsx", "South", 3, None, None, "pilot", "Pilot", None, None),
+    ("crew.xlsx", "South", 4, "e3", "Tom", "cook", "Cook", 30, "Brno"),
+    ("crew.xlsx", "South", 5, "e4", "Zoe", "clerk", "Clerk", 32, "Oulu"),
 ]
 STAFF_SCHEMA = (
     "_file string, _sheet string, _row bigint, Employee_ID string, Name string, Job_Code string, Job string, "
@@ -29,15 +32,13 @@ def test_normal_forms(spark):
     rows = spark.createDataFrame(EMPLOYEES, STAFF_SCHEMA)
     nf2 = {k: v.count() for k, v in staff.normalize(rows, staff.RELATIONS_2NF).items()}
     nf3 = {k: v.count() for k, v in staff.normalize(rows, staff.RELATIONS_3NF).items()}
-    assert nf2 == {"link": 5, "employee": 3, "job": 3}
-    assert nf3 == {"link": 5, "employee": 3, "job": 3, "city": 2}
+    assert nf2 == {"link": 7, "employee": 4, "job": 5}
+    assert nf3 == {"link": 7, "employee": 4, "job": 5, "city": 3}
 
 
 def test_fill_down_stays_in_sheet(spark):
-    rows = EMPLOYEES + [("v.xlsx", "S", 2, None, None, "F1", "Tiler", None, None)]
-    filled = {(r._file, r._row): r.Employee_ID for r in staff.fill_down(spark.createDataFrame(rows, STAFF_SCHEMA)).collect()}
-    assert filled[("w.xlsx", 3)] == "K-17" and filled[("w.xlsx", 5)] == "K-20"
-    assert filled[("v.xlsx", 2)] is None
+    filled = {(r._sheet, r._row): r.Employee_ID for r in staff.fill_down(spark.createDataFrame(EMPLOYEES, STAFF_SCHEMA)).collect()}
+    assert filled == {("North", 2): None, ("North", 3): "e1", ("North", 4): "e1", ("North", 5): "e1", ("South", 2): "e2", ("South", 3): "e2", ("South", 4): "e3", ("South", 5): "e4"}
 
 
 # Made-up player rows: a case-only copy, NaN text, a null club.
