@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from fieldmill.functions.text import recode
 from fieldmill.functions.timefmt import display_time, epoch_to_time, seconds_to_hours
-from fieldmill.operators.joins import drop_stored_keys
 from fieldmill.operators.scan import Scan, ordered_scan
 
 # Status abbreviations used in history texts: full Cyrillic status -> short code
@@ -453,51 +452,6 @@ def run_all_fields_history_job(
     return stage(history_all_fields(tl, today), f"{out_root}/history_all_fields")
 
 
-def merge_timeline(
-    spark: SparkSession,
-    batch: DataFrame,
-    raw_store: str,
-    timeline_in: str | None,
-    timeline_out: str,
-    row_id: str = "_row_id",
-) -> DataFrame:
-    """Merge newly arrived change rows into a stored timeline, rebuilding touched tickets only.
-
-    ``batch`` carries a unique ``row_id`` per source row. Rows already in ``raw_store`` are
-    skipped (so a rerun is idempotent), new ones are appended; every ticket present in the
-    batch is rebuilt from all its stored rows and replaces its old timeline rows in the new
-    version written to ``timeline_out``. ``timeline_in`` may be None for the first load.
-    """
-    cols = [row_id, "objectid", "restime", "fieldname", "fieldvalue"]
-    batch = batch.select(*cols)
-    if _exists(spark, raw_store):
-        fresh = drop_stored_keys(
-            batch, spark.read.parquet(raw_store), [row_id]
-        )
-    else:
-        fresh = batch
-    fresh.write.mode("append").parquet(raw_store)
-    raw = spark.read.parquet(raw_store)
-    # Adaptive execution splits a hot ticket's partition of the semi-join.
-    touched = batch.select("objectid").distinct()
-    rebuilt = timeline(raw.join(touched, "objectid", "left_semi"))
-    if timeline_in is not None:
-        old = spark.read.parquet(timeline_in)
-        kept = old.join(touched.withColumnRenamed("objectid", "Tiket"), "Tiket", "left_anti")
-        merged = kept.unionByName(rebuilt)
-    else:
-        merged = rebuilt
-    merged.write.mode("overwrite").parquet(timeline_out)
-    return spark.read.parquet(timeline_out)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 # ---------------------------------------------------------------------------------------
 # Entry points: (spark, folder of input tables) -> result DataFrame
 # ---------------------------------------------------------------------------------------

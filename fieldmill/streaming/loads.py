@@ -6,7 +6,7 @@ Restarting with the same checkpoint continues where the last run stopped.
 
 Two kinds of exactly-once design are used:
 
-* **Stateful operators with a watermark** (de-duplication by key, hourly windows): Spark
+* **Stateful operators with a watermark** (first readings, hourly averages): Spark
   keeps per-key state until the watermark passes, the file sink records committed
   batches, and each result is emitted once, when final. A window or key closes when a
   later event moves the watermark past it; to close the last ones of a finished input,
@@ -19,14 +19,16 @@ Two kinds of exactly-once design are used:
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldmill.operators.joins import drop_stored_keys
 from fieldmill.operators.keyed import keyed_append, one_per_key, path_exists
+from fieldmill.plans.ticket_store import TicketStore
 from fieldmill.sources.lake import in_partitions_of, read_lake, write_partitions
 
 MONEY = "decimal(18,2)"
@@ -150,24 +152,54 @@ def stream_events_to_lake(events: DataFrame, lake: str, checkpoint: str, availab
 
 
 def stream_hourly_clicks(
-    events: DataFrame, target: str, checkpoint: str, delay: str = "5 days", available_now: bool = True
+    events: DataFrame, root: str, checkpoint: str, delay: dt.timedelta = dt.timedelta(days=5), available_now: bool = True
 ) -> StreamingQuery:
-    """Clicks, purchases and revenue per campaign and hour of event time; repeated
-    deliveries count once; each window is appended once, when final."""
-    kind = F.lower(F.col("event_type"))
-    unique = events.withWatermark("ts", delay).dropDuplicatesWithinWatermark(["event_id"])
-    wanted = unique.filter(kind.isin("click", "purchase"))
-    hourly = wanted.groupBy("campaign_id", F.window("ts", "1 hour")).agg(
-        F.count_if(kind == "click").alias("clicks"),
-        F.count_if(kind == "purchase").alias("purchases"),
-        F.sum(F.when(kind == "purchase", F.col("revenue"))).alias("revenue"),
-    )
-    out = hourly.select(
-        "campaign_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-        "clicks", "purchases", F.coalesce(F.col("revenue"), F.lit(0)).cast(MONEY).alias("revenue"),
+    """Clicks, purchases and revenue per campaign and hour of event time, each hour once, when final
+    (``delay`` after it in the event times seen). Read them with ``hourly_clicks``.
+
+    Of repeated deliveries the one that arrived first is the event, whatever the others say. A
+    built-in de-duplication would keep any copy of a batch, so first copies are kept in a table,
+    ``<root>/events``, and searched for those of the last ``delay``. Each batch writes its own
+    folders, which a repeated batch replaces.
+    """
+    from fieldmill.plans.marts import unique_events
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        latest, arrived = batch.agg(F.max(F.unix_micros("ts")), F.min("received_at")).first()
+        if latest is None:
+            return
+        fresh = unique_events(batch, ["received_at", "ts", "campaign_id", "event_type", "revenue"])
+        before = None
+        if path_exists(spark, f"{root}/progress"):
+            before = spark.read.schema("latest bigint, batch bigint").parquet(f"{root}/progress").filter(F.col("batch") < batch_id).agg(F.max("latest")).first()[0]
+        if before is not None:
+            stored = spark.read.parquet(f"{root}/events").filter((F.col("batch") < batch_id) & (F.col("received_at") >= F.lit(arrived - delay)))
+            fresh = drop_stored_keys(fresh, stored, ["event_id"])
+        fresh.write.mode("overwrite").parquet(f"{root}/events/batch={batch_id}")
+
+        final = lambda micros: F.date_trunc("hour", F.timestamp_micros(F.lit(micros)) - F.lit(delay))
+        latest = max(latest, before or latest)
+        kind, hour = F.lower(F.col("event_type")), F.date_trunc("hour", "ts")
+        closed = spark.read.parquet(f"{root}/events").filter((F.col("batch") <= batch_id) & (F.col("ts") < final(latest)))
+        if before is not None:
+            closed = closed.filter(F.col("ts") >= final(before))
+        hourly = closed.filter(kind.isin("click", "purchase")).groupBy("campaign_id", hour.alias("window_start")).agg(
+            F.count_if(kind == "click").alias("clicks"),
+            F.count_if(kind == "purchase").alias("purchases"),
+            F.coalesce(F.sum(F.when(kind == "purchase", F.col("revenue"))), F.lit(0)).cast(MONEY).alias("revenue"),
+        )
+        hourly.write.mode("overwrite").parquet(f"{root}/hourly/batch={batch_id}")
+        spark.range(1).select(F.lit(latest).alias("latest")).write.mode("overwrite").parquet(f"{root}/progress/batch={batch_id}")
+
+    return _for_each_batch(events, load, checkpoint, available_now)
+
+
+def hourly_clicks(spark: SparkSession, root: str) -> DataFrame:
+    """The final hours that ``stream_hourly_clicks`` has written under ``root``."""
+    return spark.read.parquet(f"{root}/hourly").select(
+        "campaign_id", "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "clicks", "purchases", "revenue"
     )
-    writer = out.writeStream.format("parquet").option("path", target).outputMode("append")
-    return _start(writer, checkpoint, available_now)
 
 
 def stream_rollups(
@@ -187,54 +219,7 @@ def stream_rollups(
 # ---------------------------------------------------------------------------------------
 
 
-def latest_version(spark, root: str, below: int | None = None) -> str | None:
-    """Highest completed ``v<number>`` folder under ``root`` (one with a ``_SUCCESS`` marker),
-    optionally only among numbers below ``below``."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    fs = base.getFileSystem(conf)
-    if not fs.exists(base):
-        return None
-    best = None
-    for status in fs.listStatus(base):
-        name = status.getPath().getName()
-        if name.startswith("v") and name[1:].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                n = int(name[1:])
-                if below is not None and n >= below:
-                    continue
-                best = n if best is None or n > best else best
-    return None if best is None else f"{root}/v{best}"
-
-
-def stream_ticket_history(
-    changes: DataFrame, root: str, checkpoint: str, today=None, row_id: str = "_row_id", available_now: bool = True
-) -> StreamingQuery:
-    """Keep one history text per ticket current as change rows arrive (late rows included).
-
-    Each batch appends its unseen rows to ``<root>/raw`` (by ``row_id``), rebuilds the
-    timeline and history of the tickets it touches from all their rows, and writes a new
-    version ``<root>/history/v<batch>`` = untouched tickets of the previous version plus the
-    rebuilt ones. Readers take the latest completed version (``latest_version``).
-    """
-    from fieldmill.plans.tickets import history_text, timeline
-
-    def load(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        raw_path = f"{root}/raw"
-        rows = batch.select(row_id, "objectid", "restime", "fieldname", "fieldvalue")
-        if path_exists(spark, raw_path):
-            rows = drop_stored_keys(rows, spark.read.parquet(raw_path), [row_id])
-        rows.write.mode("append").parquet(raw_path)
-        raw = spark.read.parquet(raw_path)
-        touched = batch.select("objectid").distinct()
-        rebuilt = history_text(timeline(raw.join(touched, "objectid", "left_semi")), today)
-        # A replayed batch rebuilds from the version before it, never from its own output.
-        previous = latest_version(spark, f"{root}/history", below=batch_id)
-        if previous is not None:
-            kept = spark.read.parquet(previous).join(touched.withColumnRenamed("objectid", "Tiket"), "Tiket", "left_anti")
-            rebuilt = kept.unionByName(rebuilt)
-        rebuilt.write.mode("overwrite").parquet(f"{root}/history/v{batch_id}")
-
-    return _for_each_batch(changes, load, checkpoint, available_now)
+def stream_ticket_changes(changes: DataFrame, store: TicketStore, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the timelines and histories of a ticket store current as change rows arrive, late ones
+    included."""
+    return _for_each_batch(changes, lambda batch, _: store.merge(batch), checkpoint, available_now)
