@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldmill.functions.timefmt import month_start, whole_seconds_between
-from fieldmill.operators.joins import drop_stored_keys, embed_dimension, left_join_skipping_null_keys
+from fieldmill.operators.joins import embed_dimension, left_join_skipping_null_keys
 from fieldmill.operators.keyed import one_per_key
 
 MONEY = "decimal(18,2)"
@@ -411,7 +411,7 @@ def ad_events_dedup_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Incremental counters and the event lake
+# The event lake
 # ---------------------------------------------------------------------------------------
 
 
@@ -426,183 +426,3 @@ def load_events_to_lake(events: DataFrame, path: str) -> None:
     from fieldmill.sources.lake import partitioned_load
 
     partitioned_load(lake_rows(events), path, "event_date", ["event_id"], ["received_at"])
-
-
-class RollupStore:
-    """Advertiser counters kept current from new campaigns and sales without recounting.
-
-    Folder layout under ``root``: ``counters`` (the advertiser table with ``num_campaigns``
-    and ``total_sales``, stored in ``buckets`` hash buckets of advertiser_id),
-    ``applied_campaigns`` (campaign_id, advertiser_id) and ``applied_sales`` (event_id,
-    campaign_id, revenue) - the record of what was counted, one ``_version`` folder per
-    refresh. Every counter row carries the highest record version it includes.
-
-    A refresh first records the rows not recorded yet (applying the same rows again
-    records nothing), then rewrites every bucket that lags behind the record: each
-    advertiser gains exactly the recorded campaigns and sales newer than its own version.
-    A sale counts from the later of its own and its campaign's version, so a sale whose
-    campaign arrives later is counted then. Because the record is written before the
-    counters, a refresh that dies between the two is completed by the next one, and no
-    sale is ever counted twice. An advertiser that first appears in ``advertisers`` is
-    counted from all records. One writer at a time.
-    """
-
-    #: Default number of counter buckets; more buckets rewrite less per small refresh.
-    COUNTER_BUCKETS = 16
-
-    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.buckets = buckets or self.COUNTER_BUCKETS
-
-    def _path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _bucket(self, c: Column) -> Column:
-        return F.pmod(F.xxhash64(c), F.lit(self.buckets)).cast("int")
-
-    def _write_counters(self, rows: DataFrame, mode_dynamic: bool) -> None:
-        writer = rows.withColumn("_bucket", self._bucket(F.col("advertiser_id"))).repartition("_bucket").write
-        if mode_dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").partitionBy("_bucket").parquet(self._path("counters"))
-
-    def _record(self, rows: DataFrame, name: str, version: int, mode: str = "append") -> None:
-        rows.withColumn("_version", F.lit(version)).write.mode(mode).partitionBy("_version").parquet(self._path(name))
-
-    #: Schemas of the records; a record written from no rows has no files to infer them from.
-    RECORD_SCHEMAS = {
-        "applied_campaigns": "campaign_id bigint, advertiser_id bigint, _version int",
-        "applied_sales": f"event_id bigint, campaign_id bigint, revenue {MONEY}, _version int",
-    }
-
-    def _applied(self, name: str) -> DataFrame:
-        return self.spark.read.schema(self.RECORD_SCHEMAS[name]).parquet(self._path(name))
-
-    def _latest_version(self) -> int:
-        """Highest record version, from the folder names (a metadata call, no Spark job)."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        latest = 0
-        for name in ("applied_campaigns", "applied_sales"):
-            base = jvm.org.apache.hadoop.fs.Path(self._path(name))
-            fs = base.getFileSystem(conf)
-            if fs.exists(base):
-                for status in fs.listStatus(base):
-                    folder = status.getPath().getName()
-                    if folder.startswith("_version="):
-                        latest = max(latest, int(folder.split("=", 1)[1]))
-        return latest
-
-    def counters(self) -> DataFrame:
-        return self.spark.read.parquet(self._path("counters")).select(
-            *ADVERTISER_COLUMNS, "num_campaigns", "total_sales"
-        )
-
-    def build(self, advertisers: DataFrame, campaigns: DataFrame, events: DataFrame) -> DataFrame:
-        """Count everything from scratch and record what was counted (as version 0)."""
-        from fieldmill.session import cut_lineage
-
-        camps = campaigns.dropDuplicates(["campaign_id"]).select("campaign_id", "advertiser_id")
-        s = sales(events).select("event_id", "campaign_id", "revenue")
-        counted = cut_lineage(advertiser_rollups(advertisers, campaigns, events))
-        self._write_counters(counted.withColumn("_version", F.lit(0)), mode_dynamic=False)
-        self._record(camps, "applied_campaigns", 0, mode="overwrite")
-        self._record(s, "applied_sales", 0, mode="overwrite")
-        return self.counters()
-
-    def refresh(self, advertisers: DataFrame, new_campaigns: DataFrame, new_events: DataFrame) -> DataFrame:
-        """Record the rows not recorded yet, then bring every lagging counter up to date."""
-        known_c = self._applied("applied_campaigns")
-        known_s = self._applied("applied_sales")
-        fresh_c = drop_stored_keys(
-            new_campaigns.dropDuplicates(["campaign_id"]).select("campaign_id", "advertiser_id"),
-            known_c, ["campaign_id"],
-        )
-        fresh_s = drop_stored_keys(
-            sales(new_events).select("event_id", "campaign_id", "revenue"),
-            known_s, ["event_id"],
-        )
-        version = self._latest_version() + 1
-        # An empty frame writes no version folder, so an idle refresh records nothing.
-        self._record(fresh_c, "applied_campaigns", version)
-        self._record(fresh_s, "applied_sales", version)
-        self._catch_up(advertisers)
-        return self.counters()
-
-    def _catch_up(self, advertisers: DataFrame) -> None:
-        """Rewrite the buckets that lag behind the record or receive a new advertiser."""
-        from fieldmill.session import cut_lineage
-
-        latest = self._latest_version()
-        stored = self.spark.read.parquet(self._path("counters"))
-        newcomers = advertisers.select(*ADVERTISER_COLUMNS).join(
-            stored.select("advertiser_id"), "advertiser_id", "left_anti"
-        ).select(*ADVERTISER_COLUMNS, F.lit(0).cast("bigint").alias("num_campaigns"),
-                 F.lit(0).cast(MONEY).alias("total_sales"), F.lit(-1).alias("_version"))
-        # Per bucket: the version its rows include, and whether a new advertiser lands in it.
-        # At most ``buckets`` rows, so collecting them is bounded.
-        per_bucket = (
-            stored.select("_bucket", "_version", F.lit(False).alias("_new"))
-            .unionByName(newcomers.select(self._bucket(F.col("advertiser_id")).alias("_bucket"),
-                                          F.lit(None).cast("int").alias("_version"), F.lit(True).alias("_new")))
-            .groupBy("_bucket").agg(F.min("_version").alias("_version"), F.max("_new").alias("_new"))
-            .collect()
-        )
-        touched = [r["_bucket"] for r in per_bucket if r["_new"] or r["_version"] < latest]
-        if not touched:
-            return
-        has_newcomers = any(r["_new"] for r in per_bucket)
-        versions = [r["_version"] for r in per_bucket if r["_bucket"] in touched and r["_version"] is not None]
-        oldest = min(versions, default=latest)
-        base = stored.filter(F.col("_bucket").isin(touched)).select(
-            *ADVERTISER_COLUMNS, "num_campaigns", "total_sales", "_version"
-        ).join(advertisers.select("advertiser_id"), "advertiser_id", "left_semi")
-        if has_newcomers:
-            base = base.unionByName(newcomers)
-        base = base.withColumnRenamed("_version", "_base")
-
-        applied_c = self._applied("applied_campaigns")
-        applied_s = self._applied("applied_sales")
-        # Campaigns some rewritten advertiser may lack: recent ones (a pruned read of the
-        # newest version folders) and all campaigns of new advertisers.
-        camps = applied_c.filter(F.col("_version") > oldest)
-        if has_newcomers:
-            new_ids = newcomers.select("advertiser_id")
-            camps = camps.unionByName(applied_c.join(new_ids, "advertiser_id", "left_semi"))
-        camps = camps.filter(F.col("advertiser_id").isNotNull()).dropDuplicates(["campaign_id"])
-        # Sales some rewritten advertiser may lack: recent ones, and any sale of those
-        # campaigns (found by probing the record with the campaign ids, no shuffle of it).
-        sale_rows = (
-            applied_s.filter(F.col("_version") > oldest)
-            .unionByName(applied_s.join(camps.select("campaign_id"), "campaign_id", "left_semi"))
-            .dropDuplicates(["event_id"])
-        )
-        owners = applied_c.filter(F.col("advertiser_id").isNotNull()).select(
-            "campaign_id", "advertiser_id", F.col("_version").alias("_c_version")
-        )
-        since = base.select("advertiser_id", "_base")
-        sale_delta = (
-            sale_rows.join(owners, "campaign_id", "inner")
-            .withColumn("_at", F.greatest("_version", "_c_version"))
-            .join(since, "advertiser_id", "inner")
-            .filter((F.col("_at") > F.col("_base")) & (F.col("_at") <= latest))
-            .groupBy("advertiser_id").agg(F.sum("revenue").alias("d_sales"))
-        )
-        count_delta = (
-            camps.join(since, "advertiser_id", "inner")
-            .filter((F.col("_version") > F.col("_base")) & (F.col("_version") <= latest))
-            .groupBy("advertiser_id").agg(F.count(F.lit(1)).alias("d_count"))
-        )
-        updated = (
-            base.join(count_delta, "advertiser_id", "left")
-            .join(sale_delta, "advertiser_id", "left")
-            .select(
-                *ADVERTISER_COLUMNS,
-                (F.col("num_campaigns") + F.coalesce("d_count", F.lit(0))).cast("bigint").alias("num_campaigns"),
-                zero_money(zero_money(F.col("total_sales")) + zero_money(F.col("d_sales"))).alias("total_sales"),
-                F.lit(latest).alias("_version"),
-            )
-        )
-        # The rewrite replaces files this plan reads, so continue from a stored copy.
-        self._write_counters(cut_lineage(updated), mode_dynamic=True)

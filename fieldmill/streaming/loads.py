@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fieldmill.operators.joins import drop_stored_keys
 from fieldmill.operators.keyed import keyed_append, one_per_key, path_exists
+from fieldmill.plans.rollup_store import RollupStore
 from fieldmill.plans.ticket_store import TicketStore
 from fieldmill.sources.lake import in_partitions_of, read_lake, write_partitions
 
@@ -202,16 +203,10 @@ def hourly_clicks(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def stream_rollups(
-    events: DataFrame, store, advertisers: DataFrame, checkpoint: str, available_now: bool = True
-) -> StreamingQuery:
-    """Keep a :class:`fieldmill.plans.marts.RollupStore` current as sales stream in."""
-    empty = advertisers.sparkSession.createDataFrame([], "campaign_id bigint, advertiser_id bigint")
-
-    def load(batch: DataFrame, _: int) -> None:
-        store.refresh(advertisers, empty, batch)
-
-    return _for_each_batch(events, load, checkpoint, available_now)
+def stream_rollups(events: DataFrame, store: RollupStore, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the advertiser counters of a store current as sales stream in."""
+    no_campaigns = store.spark.createDataFrame([], "campaign_id bigint, advertiser_id bigint")
+    return _for_each_batch(events, lambda batch, _: store.refresh(no_campaigns, batch), checkpoint, available_now)
 
 
 # ---------------------------------------------------------------------------------------

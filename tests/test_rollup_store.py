@@ -4,9 +4,12 @@ after recording its rows and an advertiser that appears after its campaigns."""
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 from decimal import Decimal
 
 from fieldmill.plans import marts
+from fieldmill.plans.rollup_store import RollupStore
 
 T = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
 ADV_SCHEMA = "advertiser_id bigint, full_name string, country_code string, created_at timestamp"
@@ -50,23 +53,52 @@ def test_store_matches_recount_after_interrupted_refresh(spark, scratch_dir):
     adv = spark.createDataFrame(ADVERTISERS, ADV_SCHEMA)
     camps = spark.createDataFrame(CAMPAIGNS, CAMP_SCHEMA)
     events = spark.createDataFrame(EVENTS, EVENT_SCHEMA)
-    store = marts.RollupStore(spark, f"{scratch_dir}/store", buckets=4)
-    store.build(adv, camps.filter("campaign_id = 10"), events.filter("event_id <= 2"))
-
-    # A refresh that recorded campaign 11 and the next sales, then stopped before the counters.
-    store._record(camps.filter("campaign_id = 11").select("campaign_id", "advertiser_id"), "applied_campaigns", 1)
-    store._record(marts.sales(events.filter("event_id between 3 and 5")).select("event_id", "campaign_id", "revenue"),
-                  "applied_sales", 1)
+    store = RollupStore(spark, f"{scratch_dir}/store", buckets=4, fold_after=2)
+    store.refresh(camps.filter("campaign_id = 10"), events.filter("event_id <= 2"))
+    assert _rows(store.counters(adv)) == _recount(spark, ADVERTISERS, CAMPAIGNS[:1], EVENTS[:2])
+
+    # A refresh that recorded campaign 11 and the next sales, then stopped while it wrote the log.
+    store._record(camps.filter("campaign_id = 11"), events.filter("event_id between 3 and 5"), 2)
+    spark.createDataFrame([(1, 1, Decimal(5))], "advertiser_id long, num_campaigns long, total_sales decimal(18,2)").write.parquet(f"{scratch_dir}/store/changes/_version=2")
+    os.remove(f"{scratch_dir}/store/changes/_version=2/_SUCCESS")
     # Rerunning that batch records nothing new and completes the counters.
-    got = store.refresh(adv, camps.filter("campaign_id = 11"), events.filter("event_id between 3 and 5"))
-    assert _rows(got) == _recount(spark, ADVERTISERS, CAMPAIGNS[:2], EVENTS[:5])
+    store.refresh(camps.filter("campaign_id = 11"), events.filter("event_id between 3 and 5"))
+    assert _rows(store.counters(adv)) == _recount(spark, ADVERTISERS, CAMPAIGNS[:2], EVENTS[:5])
 
-    got = store.refresh(adv, camps, events)
-    assert _rows(got) == _recount(spark, ADVERTISERS, CAMPAIGNS, EVENTS)
+    store.refresh(camps, events)  # folds the log
+    assert os.listdir(f"{scratch_dir}/store/folded")
+    assert _rows(store.counters(adv)) == _recount(spark, ADVERTISERS, CAMPAIGNS, EVENTS)
     # Applying everything again changes nothing.
-    assert _rows(store.refresh(adv, camps, events)) == _recount(spark, ADVERTISERS, CAMPAIGNS, EVENTS)
+    logged = store._logged()
+    store.refresh(camps, events)
+    assert store._logged() == logged
+    assert _rows(store.counters(adv)) == _recount(spark, ADVERTISERS, CAMPAIGNS, EVENTS)
+
+    # A fold that replaced the totals but stopped before it said so counts nothing twice.
+    os.remove(f"{scratch_dir}/store/folded/{max(logged)}")
+    assert _rows(store.counters(adv)) == _recount(spark, ADVERTISERS, CAMPAIGNS, EVENTS)
+    store.fold()
 
     # An advertiser listed after its campaign and sales were recorded gets all of them.
     everyone = spark.createDataFrame(ADVERTISERS + LATE_ADVERTISER, ADV_SCHEMA)
-    got = store.refresh(everyone, camps.limit(0), events.limit(0))
-    assert _rows(got) == _recount(spark, ADVERTISERS + LATE_ADVERTISER, CAMPAIGNS, EVENTS)
+    assert _rows(store.counters(everyone)) == _recount(spark, ADVERTISERS + LATE_ADVERTISER, CAMPAIGNS, EVENTS)
+
+
+def test_one_sale_leaves_other_buckets_alone(spark, scratch_dir):
+    advertisers = [(i, "A", "DE", T) for i in range(40)]
+    campaigns = [(100 + i, i, 1, "a", T, None, None) for i in range(40)]
+    events = [_event(i, 100 + i, "2.00") for i in range(40)]
+    store = RollupStore(spark, f"{scratch_dir}/store", buckets=8)
+    store.refresh(spark.createDataFrame(campaigns, CAMP_SCHEMA), spark.createDataFrame(events, EVENT_SCHEMA))
+    store.fold()
+    files = lambda: set(glob.glob(f"{scratch_dir}/store/totals/_bucket=*/*.parquet"))
+    before = files()
+    sale = [_event(99, 107, "1.50")]
+    store.refresh(spark.createDataFrame([], CAMP_SCHEMA), spark.createDataFrame(sale, EVENT_SCHEMA))
+    assert files() == before  # the sale is in the log
+    expected = _recount(spark, advertisers, campaigns, events + sale)
+    assert (7, 1, Decimal("3.50")) in expected
+    assert _rows(store.counters(spark.createDataFrame(advertisers, ADV_SCHEMA))) == expected
+    store.fold()
+    assert len({os.path.dirname(f) for f in before - files()}) == 1 < len({os.path.dirname(f) for f in before})
+    assert _rows(store.counters(spark.createDataFrame(advertisers, ADV_SCHEMA))) == expected
