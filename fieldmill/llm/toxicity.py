@@ -162,16 +162,32 @@ def gradients(p: Params, vectors: np.ndarray, rows: np.ndarray, wanted: np.ndarr
     return grad, to_vectors
 
 
-def train(texts: list[str | None], toxic: np.ndarray, steps: int = 480, group: int = 40, rate: float = 0.01, seed: int = 5) -> Params:
+def _links(groups: list[tuple]) -> dict[str, np.ndarray]:
+    """How closely each word and piece goes with toxic texts: the toxic texts that hold it, less those
+    to be expected, in standard deviations. What is rare stays near zero."""
+    held = {"words": np.zeros((2, WORDS)), "grams": np.zeros((2, GRAMS))}
+    for (number, index, bucket, grams, counts), _, _, toxic in groups:
+        text, word = np.divmod(np.unique(np.repeat(np.arange(len(toxic)), np.diff(index)) * len(bucket) + number), len(bucket))
+        n = counts[word]
+        inside = grams[np.arange(n.sum()) + np.repeat((np.cumsum(counts) - counts)[word] - np.cumsum(n) + n, n)]
+        for kind, size, found in (("words", WORDS, text * WORDS + bucket[word]), ("grams", GRAMS, np.repeat(text, n) * GRAMS + inside)):
+            owner, found = np.divmod(np.unique(found), size)
+            held[kind] += [np.bincount(found, minlength=size), np.bincount(found, toxic[owner], size)]
+    share = np.concatenate([g[3] for g in groups]).mean()
+    return {kind: (some - share * every) / np.sqrt(share * (1 - share) * every + 1) for kind, (every, some) in held.items()}
+
+
+def train(texts: list[str | None], toxic: np.ndarray, steps: int = 480, group: int = 40, rate: float = 0.01, seed: int = 5, telling: float = 2.0) -> Params:
     """Fit the network to texts and their 0/1 labels.
 
-    A text's label speaks for its most suspicious window only, so each step scores all windows
-    of ``group`` texts and learns from the highest of each; in the first fifth of all steps, while
-    scores mean nothing yet, from a random one. Both labels weigh the same in total.
+    Only words and pieces that go with one label by at least ``telling`` standard deviations get a
+    vector, which starts from that figure; all others stay zero. Else the network would learn its few
+    toxic texts by heart from chance words. A text's label speaks for its most suspicious window only,
+    so each step scores all windows of ``group`` texts and learns from the highest of each; in the first
+    fifth of all steps, while scores mean nothing yet, from the one with the most telling word.
     """
     p, rng = new_model(seed), np.random.default_rng(seed)
     first, second = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))
-    share = np.clip(toxic.mean(), 0.01, 0.99) if len(toxic) else 0.5
     groups = []
     order = rng.permutation(len(texts))
     for i in range(0, len(texts), group):
@@ -181,21 +197,29 @@ def train(texts: list[str | None], toxic: np.ndarray, steps: int = 480, group: i
             rows, text = windows(found[0], found[1], len(found[2]))
             if len(rows):
                 groups.append((found, rows, text, toxic[chosen]))
+    if groups:
+        links = _links(groups)
+        used = {kind: (np.abs(link) >= telling)[:, None] for kind, link in links.items()}
+        for kind, link in links.items():
+            p[kind][:, 0] = link / telling
+            p[kind] *= used[kind]
     turns = [g for _ in range(-(-steps // max(len(groups), 1))) for g in rng.permutation(len(groups))][:steps]
     for step, g in enumerate(turns, 1):
         (_, _, bucket, grams, counts), rows, text, label = groups[g]
         vectors = embed(p, bucket, grams, counts)
-        rank = rng.random(len(rows)) if step <= steps // 5 else logits(p, vectors, rows)
+        rank = vectors[rows, 0].max(axis=1) if step <= steps // 5 else logits(p, vectors, rows)
         by_rank = np.lexsort((-rank, text))
         top = by_rank[np.r_[True, np.diff(text[by_rank]) > 0]]
         wanted = label[text[top]].astype(np.float32)
-        weight = np.where(wanted > 0, 0.5 / share, 0.5 / (1 - share)).astype(np.float32) / len(top)
+        weight = np.full(len(top), 1 / len(top), np.float32)
         grad, to_vectors = gradients(p, vectors, rows[top], wanted, weight)
         grad["words"], grad["grams"] = np.zeros_like(p["words"]), np.zeros_like(p["grams"])
         np.add.at(grad["words"], bucket, to_vectors[:-1])
         owner = np.repeat(np.arange(len(counts)), counts)
-        used = to_vectors[owner].any(axis=1)
-        np.add.at(grad["grams"], grams[used], to_vectors[owner[used]] / counts[owner[used], None])
+        moved = to_vectors[owner].any(axis=1)
+        np.add.at(grad["grams"], grams[moved], to_vectors[owner[moved]] / counts[owner[moved], None])
+        for kind, some in used.items():
+            grad[kind] *= some
         for k, d in grad.items():
             first[k] += 0.1 * (d - first[k])
             second[k] += 0.01 * (d * d - second[k])
@@ -219,7 +243,7 @@ def score_documents(docs: DataFrame, labelled: DataFrame, max_rows: int = 3000)
     The network learns from at most ``max_rows`` toxic and as many other documents among those
     of ``labelled`` (doc_id, toxic), chosen by a hash of the doc_id; these come to the driver.
     Null, empty and blank texts score 0. Rows may repeat or lack a doc_id; null labels are
-    ignored. Without labelled texts of both kinds every score is that of an untrained network.
+    ignored. Without labelled texts of both kinds the scores say nothing.
     Only doc_id, text and toxic are read.
     """
     ship_package(docs.sparkSession)

@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fieldmill.llm import chat, decontamination, groups, importance, line_dedup, mixing, near_duplicates, quality_rules, repeats, toxicity, warc
@@ -271,6 +272,21 @@ def test_toxicity_on_held_out_texts(spark, nothing):
     assert toxicity.score_documents(nothing, labels).count() == 0
 
 
+def test_toxicity_with_few_labels():
+    rnd = random.Random(6)
+    insults = ["grobz", "krunk", "snarf", "vleb"]  # made-up insults
+    def text(bad):  # most words occur in few texts, so that chance words go with the few toxic ones
+        words = ["".join(rnd.choice(["ka", "lo", "mi", "ren", "sut", "tep"]) for _ in range(rnd.randrange(2, 5))) for _ in range(rnd.randrange(60, 200))]
+        if bad:
+            words[rnd.randrange(len(words))] = rnd.choice(insults)
+        return " ".join(words)
+    toxic = np.array([int(i % 8 == 0) for i in range(640)])
+    texts = [text(bad) for bad in toxic]
+    model = toxicity.train(texts[:320], toxic[:320])  # 40 toxic texts
+    found = toxicity.score_texts(model, pa.array(texts[320:])) >= 0.5
+    assert found[toxic[320:] == 1].mean() > 0.9 and found[toxic[320:] == 0].mean() < 0.02
+
+
 def test_archive_round_trip(spark, scratch_dir):
     long = "é<p>" * 400
     pages = [(1, "http://a.example/ü ?q", long), (2, None, long), (3, "x\r\ny", "short"), (4, "u", "short"), (5, "u", None), (6, "u", ""), (7, "u", "z" * 3_000_000), (None, "u", "no number")]
