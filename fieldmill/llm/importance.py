@@ -1,10 +1,12 @@
 """Selecting documents that resemble a target corpus by importance resampling.
 
 Two generative models, one of the target texts and one of the whole corpus, give each hashed
-word and word pair a probability. A document's log importance weight is the log ratio of its
-features, summed and divided by its words so that length does not decide, with its own text left out of both models (else every text outside
-the target sample would look foreign to it). Gumbel noise added to the weights turns taking the largest ones into
-sampling without replacement in proportion to importance.
+word and word pair a probability. A document's log importance weight is the log ratio of these
+probabilities, summed over its features, with its own text left out of both models (else every
+text outside the target sample would look foreign to it). Words of one text depend on each other,
+so the sum is divided by the root of their number: a text of n words counts as root n independent
+draws. Adding Gumbel noise to the log weights and taking the largest draws documents without
+replacement, in proportion to their weights.
 """
 
 from __future__ import annotations
@@ -19,42 +21,72 @@ from pyspark.sql import functions as F
 from fieldmill.llm.texts import mix, pieces, word_hashes, words
 from fieldmill.session import cut_lineage, read_table, ship_package
 
-BUCKETS = 1 << 15
 #: Occurrences by which a feature's count is drawn towards what the corpus leads one to expect.
 PRIOR = 5.0
+#: Occurrences that a feature must have in the target, or that the corpus leads one to expect there.
+LEAST = 4.0
+#: Features that a task gathers before it adds them up and passes them on.
+GATHERED = 1 << 22
 
 
 def _features(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first row, first feature of each text, buckets of all words and word pairs)."""
+    """(first row, first feature of each text, hashes of all words and word pairs)."""
     for first, data, at in pieces(column):
         starts, ends, index = words(data, at)
         hashes = word_hashes(data, starts, ends)
         before = np.r_[np.uint64(0), hashes[:-1]] if len(hashes) else hashes
         before[index[:-1][index[:-1] < len(hashes)]] = 0  # pairs stay within a text
-        both = np.stack([hashes, mix(hashes + before * np.uint64(3))], axis=1).ravel()
-        yield first, 2 * index, (both & np.uint64(BUCKETS - 1)).astype(np.int64)
+        yield first, 2 * index, np.stack([hashes, mix(hashes + before * np.uint64(3))], axis=1).ravel()
 
 
-def feature_counts(marked: DataFrame) -> np.ndarray:
-    """Occurrences of each feature bucket in all texts (row 0) and in the ``chosen`` ones (row 1).
-    One row per bucket reaches the driver."""
+def _totals(found: list[np.ndarray], wanted: list[np.ndarray]) -> pa.RecordBatch:
+    keys, everywhere = np.unique(np.concatenate(found), return_counts=True)
+    chosen, times = np.unique(np.concatenate(wanted), return_counts=True)
+    inside = np.zeros(len(keys), np.int64)
+    inside[np.searchsorted(keys, chosen)] = times
+    return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(everywhere), pa.array(inside)], names=["feature", "everywhere", "wanted"])
+
+
+def feature_counts(marked: DataFrame) -> DataFrame:
+    """Occurrences of every word and word pair in all texts and in the ``chosen`` ones:
+    (feature, everywhere, wanted). The table grows with the vocabulary."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, BUCKETS), np.int64)
+        found, wanted, size = [], [], 0
         for batch in batches:
             chosen = batch.column("chosen").to_numpy(zero_copy_only=False).astype(bool)
-            for first, at, found in _features(batch.column("text")):
-                totals[0] += np.bincount(found, minlength=BUCKETS)
-                per_row = np.repeat(chosen[first : first + len(at) - 1], np.diff(at))
-                totals[1] += np.bincount(found[per_row], minlength=BUCKETS)
-        seen = np.flatnonzero(totals[0])
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(totals[0, seen]), pa.array(totals[1, seen])], names=["bucket", "everywhere", "wanted"])
-
-    rows = marked.select("text", "chosen").mapInArrow(count, "bucket long, everywhere long, wanted long").groupBy("bucket").agg(F.sum("everywhere"), F.sum("wanted")).collect()
-    counts = np.zeros((2, BUCKETS))
-    for bucket, *found in rows:
-        counts[:, bucket] = found
-    return counts
+            for first, at, features in _features(batch.column("text")):
+                found.append(features)
+                wanted.append(features[np.repeat(chosen[first : first + len(at) - 1], np.diff(at))])
+                size += len(features)
+                if size >= GATHERED:
+                    yield _totals(found, wanted)
+                    found, wanted, size = [], [], 0
+        if size:
+            yield _totals(found, wanted)
+
+    rows = marked.select("text", "chosen").mapInArrow(count, "feature long, everywhere long, wanted long")
+    return rows.groupBy("feature").agg(F.sum("everywhere").alias("everywhere"), F.sum("wanted").alias("wanted"))
+
+
+def telling_features(counts: DataFrame, size: int) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
+    """The target's share of all occurrences, and the features by ascending hash, with their counts
+    in the target and those expected of a text sample as large as the target.
+
+    A feature can only tell target and corpus apart if the target holds it, or should hold it, often
+    enough. Both counts add up to the target's size, so at most ``size`` features pass the
+    threshold used here, however large the corpus is; only these reach the driver.
+    """
+    everywhere, wanted = counts.agg(F.sum("everywhere"), F.sum("wanted")).first()
+    if not wanted:
+        return 0.0, np.zeros(0, np.uint64), np.zeros(0), np.zeros(0)
+    share = wanted / everywhere
+    expected = F.col("everywhere") * F.lit(share)
+    least = max(LEAST, 2 * wanted / size)
+    found = counts.filter(F.greatest(F.col("wanted").cast("double"), expected) >= least).select("feature", "wanted", expected.alias("expected")).toArrow()
+    hashes = found["feature"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    return share, hashes[order], found["wanted"].to_numpy()[order].astype(np.float32), found["expected"].to_numpy()[order].astype(np.float32)
 
 
 def _kth_largest(rows: DataFrame, column: str, k: int) -> float:
@@ -75,40 +107,46 @@ def _kth_largest(rows: DataFrame, column: str, k: int) -> float:
     return low
 
 
-def importance_resample(docs: DataFrame, labels: DataFrame, target_rows: int = 20_000, good_kept: float = 0.99, temperature: float = 0.002) -> DataFrame:
+def importance_resample(docs: DataFrame, labels: DataFrame, target_rows: int = 20_000, good_kept: float = 0.99, model_size: int = 1 << 21) -> DataFrame:
     """Keep the documents that resemble the good ones: (doc_id, n_words, log_weight, kept).
 
     The target model is fitted on at most ``target_rows`` documents with ``quality`` 1 in
     ``labels``; the corpus model counts all documents. As many documents are drawn as
     reach the weight that the share ``good_kept`` of those good documents reaches, by Gumbel
-    top-k; ``temperature`` scales the noise, which depends on the doc_id alone, so reruns agree. Null, empty and blank texts
-    have weight 0 and are not kept. Without any good label there is no target and nothing is kept. Rows without a doc_id are judged like others. Only doc_id, text and quality
-    are read; rows may repeat.
+    top-k. The noise depends on the doc_id alone, so reruns agree. ``model_size`` bounds the
+    features that documents are weighed by (see ``telling_features``).
+
+    Null, empty and blank texts have weight 0 and are not kept. Without any good label there is
+    no target and nothing is kept. Rows without a doc_id are judged like others. Only doc_id, text
+    and quality are read; rows may repeat.
     """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     target = labels.filter("quality = 1").select(F.col("doc_id").cast("long").alias("doc_id")).distinct().orderBy(F.xxhash64("doc_id")).limit(target_rows)
     target = cut_lineage(target, "target").withColumn("chosen", F.lit(True))
     marked = docs.join(F.broadcast(target), "doc_id", "left").withColumn("chosen", F.coalesce("chosen", F.lit(False)))
-    everywhere, wanted = feature_counts(marked)
-    share = wanted.sum() / max(everywhere.sum(), 1)
+    share, model, inside, expected = telling_features(cut_lineage(feature_counts(marked), "features"), model_size)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, weights = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows)
+            n_words, weights = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows)
             chosen = batch.column("chosen").to_numpy(zero_copy_only=False).astype(bool)
             for first, at, found in _features(batch.column("text")):
                 texts = len(at) - 1
-                keys, own = np.unique(np.repeat(np.arange(texts), np.diff(at)) * BUCKETS + found, return_counts=True)
-                row, bucket = first + keys // BUCKETS, keys % BUCKETS
-                likely = np.log(wanted[bucket] - own * chosen[row] + PRIOR) - np.log((everywhere[bucket] - own) * share + PRIOR)
-                counts[first : first + texts] = np.diff(at) // 2
-                weights[first : first + texts] = np.bincount(row - first, own * likely, texts) / np.maximum(np.diff(at) // 2, 1)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts), pa.array(np.round(weights, 9)), batch.column("chosen")], names=["doc_id", "n_words", "log_weight", "chosen"])
+                n_words[first : first + texts] = np.diff(at) // 2
+                if not len(model):
+                    continue
+                spot = np.minimum(np.searchsorted(model, found), len(model) - 1)
+                known = model[spot] == found
+                keys, own = np.unique(np.repeat(np.arange(texts), np.diff(at))[known] * len(model) + spot[known], return_counts=True)
+                row, spot = keys // len(model), keys % len(model)
+                likely = np.log(inside[spot] - own * chosen[first + row] + PRIOR) - np.log(np.maximum(expected[spot] - own * share, 0) + PRIOR)
+                weights[first : first + texts] = np.bincount(row, own * likely, texts) / np.sqrt(np.maximum(np.diff(at) // 2, 1))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n_words), pa.array(np.round(weights, 6)), batch.column("chosen")], names=["doc_id", "n_words", "log_weight", "chosen"])
 
     scored = marked.mapInArrow(weigh, "doc_id long, n_words long, log_weight double, chosen boolean")
     uniform = (F.pmod(F.xxhash64(F.lit(3), "doc_id"), F.lit(1 << 40)) + 0.5) / float(1 << 40)
-    scored = cut_lineage(scored.withColumn("key", F.col("log_weight") - temperature * F.log(-F.log(uniform))), "weights")
+    scored = cut_lineage(scored.withColumn("key", F.col("log_weight") - F.log(-F.log(uniform))), "weights")
     full = scored.filter("n_words > 0")
     cut = full.filter("chosen").agg(F.percentile("log_weight", F.lit(1 - good_kept))).first()[0]  # over the bounded target
     k = full.filter(F.col("log_weight") >= cut).count() if cut is not None else 0
@@ -122,6 +160,10 @@ def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pipeline stage: leave out the documents that importance resampling rejects."""
+    """Pipeline stage: leave out the documents that importance resampling rejects.
+
+    Null, empty and blank texts go, and so does everything if no good document is labelled. Rows
+    that repeat a doc_id go only if one of them is rejected; rows without a doc_id stay.
+    """
     verdicts = importance_resample(docs, read_table(spark, folder, "labels"))
     return docs.join(verdicts.filter("not kept").select("doc_id"), "doc_id", "left_anti")
