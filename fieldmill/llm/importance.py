@@ -27,66 +27,63 @@ PRIOR = 5.0
 LEAST = 4.0
 #: Features that a task gathers before it adds them up and passes them on.
 GATHERED = 1 << 22
+#: Bytes of text for each band of features. Bands are counted apart, so each must fit in a task.
+BAND_BYTES = 1 << 24
 
 
-def _features(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first row, first feature of each text, hashes of all words and word pairs)."""
+def _features(column: pa.Array, bands: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first row, first feature of each text, all words and word pairs as band and 32-bit hash)."""
     for first, data, at in pieces(column):
         starts, ends, index = words(data, at)
         hashes = word_hashes(data, starts, ends)
         before = np.r_[np.uint64(0), hashes[:-1]] if len(hashes) else hashes
         before[index[:-1][index[:-1] < len(hashes)]] = 0  # pairs stay within a text
-        yield first, 2 * index, np.stack([hashes, mix(hashes + before * np.uint64(3))], axis=1).ravel()
+        both = np.stack([hashes, mix(hashes + before * np.uint64(3))], axis=1).ravel().view(np.uint32).reshape(-1, 2)
+        yield first, 2 * index, (both[:, 1] % np.uint32(bands)).astype(np.int64) << 32 | both[:, 0]
 
 
-def _totals(found: list[np.ndarray], wanted: list[np.ndarray]) -> pa.RecordBatch:
+def _packed(found: list[np.ndarray], wanted: list[np.ndarray]) -> pa.RecordBatch:
+    """One row per band: its different features, and how often each occurs in all and in chosen texts."""
     keys, everywhere = np.unique(np.concatenate(found), return_counts=True)
     chosen, times = np.unique(np.concatenate(wanted), return_counts=True)
-    inside = np.zeros(len(keys), np.int64)
+    inside = np.zeros(len(keys), np.uint32)
     inside[np.searchsorted(keys, chosen)] = times
-    return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(everywhere), pa.array(inside)], names=["feature", "everywhere", "wanted"])
+    bands, at = np.unique(keys >> 32, return_index=True)
+    columns = [[part.tobytes() for part in np.split(values.astype(np.uint32), at[1:])] for values in (keys & 0xFFFFFFFF, everywhere, inside)]
+    return pa.RecordBatch.from_arrays([pa.array(bands), *(pa.array(c, pa.binary()) for c in columns)], names=["band", "features", "everywhere", "wanted"])
 
 
-def feature_counts(marked: DataFrame) -> DataFrame:
-    """Occurrences of every word and word pair in all texts and in the ``chosen`` ones:
-    (feature, everywhere, wanted). The table grows with the vocabulary."""
+def feature_counts(marked: DataFrame, bands: int, share: float = 1.0, least: float = 0.0) -> DataFrame:
+    """Count every word and word pair in all texts and in the ``chosen`` ones: (feature, wanted,
+    expected), where ``expected`` is ``share`` times the count in all texts. Features of which
+    neither number reaches ``least`` are left out once they are counted.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Tasks add up their own texts first, so a frequent word is no heavier than a rare one.
+    """
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, wanted, size = [], [], 0
         for batch in batches:
             chosen = batch.column("chosen").to_numpy(zero_copy_only=False).astype(bool)
-            for first, at, features in _features(batch.column("text")):
+            for first, at, features in _features(batch.column("text"), bands):
                 found.append(features)
                 wanted.append(features[np.repeat(chosen[first : first + len(at) - 1], np.diff(at))])
                 size += len(features)
                 if size >= GATHERED:
-                    yield _totals(found, wanted)
+                    yield _packed(found, wanted)
                     found, wanted, size = [], [], 0
         if size:
-            yield _totals(found, wanted)
-
-    rows = marked.select("text", "chosen").mapInArrow(count, "feature long, everywhere long, wanted long")
-    return rows.groupBy("feature").agg(F.sum("everywhere").alias("everywhere"), F.sum("wanted").alias("wanted"))
-
+            yield _packed(found, wanted)
 
-def telling_features(counts: DataFrame, size: int) -> tuple[float, np.ndarray, np.ndarray, np.ndarray]:
-    """The target's share of all occurrences, and the features by ascending hash, with their counts
-    in the target and those expected of a text sample as large as the target.
+    def add_up(band: pa.Table) -> pa.Table:
+        features, everywhere, wanted = (np.frombuffer(b"".join(band[c].to_pylist()), np.uint32) for c in ("features", "everywhere", "wanted"))
+        keys, place = np.unique(features, return_inverse=True)
+        expected, inside = share * np.bincount(place, everywhere), np.bincount(place, wanted)
+        kept = np.maximum(expected, inside) >= least
+        return pa.table({"feature": band["band"][0].as_py() << 32 | keys[kept].astype(np.int64), "wanted": inside[kept], "expected": expected[kept]})
 
-    A feature can only tell target and corpus apart if the target holds it, or should hold it, often
-    enough. Both counts add up to the target's size, so at most ``size`` features pass the
-    threshold used here, however large the corpus is; only these reach the driver.
-    """
-    everywhere, wanted = counts.agg(F.sum("everywhere"), F.sum("wanted")).first()
-    if not wanted:
-        return 0.0, np.zeros(0, np.uint64), np.zeros(0), np.zeros(0)
-    share = wanted / everywhere
-    expected = F.col("everywhere") * F.lit(share)
-    least = max(LEAST, 2 * wanted / size)
-    found = counts.filter(F.greatest(F.col("wanted").cast("double"), expected) >= least).select("feature", "wanted", expected.alias("expected")).toArrow()
-    hashes = found["feature"].to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    return share, hashes[order], found["wanted"].to_numpy()[order].astype(np.float32), found["expected"].to_numpy()[order].astype(np.float32)
+    packed = marked.select("text", "chosen").mapInArrow(gather, "band long, features binary, everywhere binary, wanted binary")
+    return packed.groupBy("band").applyInArrow(add_up, "feature long, wanted double, expected double")
 
 
 def _kth_largest(rows: DataFrame, column: str, k: int) -> float:
@@ -107,14 +104,18 @@ def _kth_largest(rows: DataFrame, column: str, k: int) -> float:
     return low
 
 
-def importance_resample(docs: DataFrame, labels: DataFrame, target_rows: int = 20_000, good_kept: float = 0.99, model_size: int = 1 << 21) -> DataFrame:
+def importance_resample(docs: DataFrame, labels: DataFrame, target_rows: int = 20_000, good_kept: float = 0.99, model_size: int = 1 << 22) -> DataFrame:
     """Keep the documents that resemble the good ones: (doc_id, n_words, log_weight, kept).
 
     The target model is fitted on at most ``target_rows`` documents with ``quality`` 1 in
     ``labels``; the corpus model counts all documents. As many documents are drawn as
     reach the weight that the share ``good_kept`` of those good documents reaches, by Gumbel
-    top-k. The noise depends on the doc_id alone, so reruns agree. ``model_size`` bounds the
-    features that documents are weighed by (see ``telling_features``).
+    top-k. The noise depends on the doc_id alone, so reruns agree.
+
+    A feature can only tell target and corpus apart if the target holds it, or should hold it, often
+    enough. Neither the target's counts nor the expected ones add up to more than the target's
+    bytes, so at most ``model_size`` features pass the threshold, however large the corpus is; only
+    these reach the driver.
 
     Null, empty and blank texts have weight 0 and are not kept. Without any good label there is
     no target and nothing is kept. Rows without a doc_id are judged like others. Only doc_id, text
@@ -125,13 +126,17 @@ def importance_resample(docs: DataFrame, labels: DataFrame, target_rows: int = 2
     target = labels.filter("quality = 1").select(F.col("doc_id").cast("long").alias("doc_id")).distinct().orderBy(F.xxhash64("doc_id")).limit(target_rows)
     target = cut_lineage(target, "target").withColumn("chosen", F.lit(True))
     marked = docs.join(F.broadcast(target), "doc_id", "left").withColumn("chosen", F.coalesce("chosen", F.lit(False)))
-    share, model, inside, expected = telling_features(cut_lineage(feature_counts(marked), "features"), model_size)
+    size = F.octet_length("text")
+    everything, wanted = (n or 0 for n in marked.agg(F.sum(size), F.sum(F.when(F.col("chosen"), size))).first())
+    share, bands = wanted / max(everything, 1), 1 + everything // BAND_BYTES
+    found = feature_counts(marked, bands, share, max(LEAST, 2 * wanted / model_size)).toArrow().sort_by("feature") if wanted else None
+    model, inside, expected = (found[c].to_numpy() if found else np.zeros(0) for c in ("feature", "wanted", "expected"))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n_words, weights = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows)
             chosen = batch.column("chosen").to_numpy(zero_copy_only=False).astype(bool)
-            for first, at, found in _features(batch.column("text")):
+            for first, at, found in _features(batch.column("text"), bands):
                 texts = len(at) - 1
                 n_words[first : first + texts] = np.diff(at) // 2
                 if not len(model):

@@ -240,7 +240,7 @@ def test_importance_keeps_what_resembles_the_target(spark, docs, nothing):
     assert sum(kept[i] for i in range(400) if i % 4) >= 290
     assert importance.importance_resample(nothing, labels).count() == 0
     marked = spark.createDataFrame([("a b A", True), ("a b", False), (None, True)], "text string, chosen boolean")
-    counts = sorted((r.everywhere, r.wanted) for r in importance.feature_counts(marked).collect())
+    counts = sorted((r.expected, r.wanted) for r in importance.feature_counts(marked, 3).collect())
     assert counts == [(1, 1), (2, 1), (2, 1), (2, 1), (3, 2)]  # pair "b a"; first "a", pair "a b", word "b"; word "a"
     assert not any(r.kept for r in importance.importance_resample(docs, labels.limit(0)).collect())
 
