@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 
-from fieldmill.llm import decontamination, line_dedup, repeats
+from fieldmill.llm import decontamination, importance, line_dedup, repeats
 
 
 def digest(text: str) -> str:
@@ -38,3 +38,18 @@ def test_contamination_report(spark, scratch_dir):
     spark.createDataFrame([("b10", item), ("b9", "Tiny item"), ("b1", None)], "item_id string, text string").write.parquet(f"{folder}/benchmark.parquet")
     rows = {tuple(r)[:6] for r in decontamination.contamination_report(spark, folder).collect()}
     assert rows == {(1, 15, 13, 2, digest("b10,b9"), True), (2, 3, 0, 0, digest(""), False), (3, 0, 0, 0, digest(""), False)}
+
+
+def test_stages_leave_out_whole_documents(spark, scratch_dir):
+    rnd = random.Random(3)
+    item = "one two three four five six seven eight nine ten eleven"
+    say = lambda kind: " ".join(f"{kind}{rnd.randrange(40)}" for _ in range(80))
+    texts = {i: say("poor" if i % 4 == 0 else "good") for i in range(200)}
+    folder = stored(spark, scratch_dir, texts | {200: None, 201: f"{texts[1]} {item}"})
+    spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(100)], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame([("b1", item)], "item_id string, text string").write.parquet(f"{folder}/benchmark.parquet")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    good = {r.doc_id for r in importance.without_poor_documents(spark, docs, folder).collect()}
+    assert not good & {*range(0, 200, 4), 200} and len(good) >= 145
+    clean = decontamination.without_benchmark_passages(spark, docs, folder)
+    assert clean.columns == docs.columns and {r.doc_id for r in clean.collect()} == {*range(201)}
