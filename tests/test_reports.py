@@ -155,3 +155,12 @@ def test_no_single_partition_window_over_rows(spark, folder, build):
     """Per-key windows only: no step gathers a whole input into one partition."""
     plan = build(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
+
+
+def test_distinct_shoppers_keep_no_full_sketch_for_small_campaigns(spark, capsys):
+    schema = "event_id long, received_at timestamp, ts timestamp, shopper_id long, campaign_id long, event_type string, product_id long, revenue decimal(18,2)"
+    rows = [(i, None, None, i % 7 or None, i % 3, "view", None, None) for i in range(60)]
+    found = marts.campaign_distinct_shoppers_approx(spark.createDataFrame(rows, schema))
+    assert sorted(map(tuple, found.collect())) == [(c, 20, 6) for c in range(3)]
+    found.explain("simple")
+    assert "ObjectHashAggregate" in capsys.readouterr().out  # buffers of their own size, sorted if many
