@@ -98,22 +98,16 @@ def spine_join(log: DataFrame) -> DataFrame:
     A second with two status values and two group values yields four rows; Destination is 1
     when a group row matched.
     """
+    # Every second of the spine has a status or a group row, so a full join of the two sides holds the
+    # whole spine. Seconds of no ticket, or tickets of no second, match nothing and stay without values.
+    known = F.col("objectid").isNotNull() & F.col("restime").isNotNull()
+    is_group = known & (_field() == GROUP_FIELD)
     tracked = log.filter(_field().isin(STATUS_FIELD, GROUP_FIELD))
-    spine = tracked.select("objectid", "restime").distinct()
-    status = (
-        tracked.filter(_field() == STATUS_FIELD)
-        .select("objectid", "restime", F.col("fieldvalue").alias("Status"))
-        .distinct()
-    )
-    group = (
-        tracked.filter(_field() == GROUP_FIELD)
-        .select("objectid", "restime", F.col("fieldvalue").alias("Group"), F.lit(1).alias("Destination"))
-        .distinct()
-    )
-    joined = spine.join(status, ["objectid", "restime"], "left").join(group, ["objectid", "restime"], "left")
-    return joined.select(
-        F.col("objectid").alias("Tiket"), "restime", "Status", "Group", F.col("Destination").cast("int")
-    ).distinct()
+    value = F.when(known, F.col("fieldvalue"))
+    status = tracked.filter(~is_group).select("objectid", "restime", value.alias("Status")).distinct()
+    group = tracked.filter(is_group).select("objectid", "restime", value.alias("Group")).distinct()
+    joined = status.join(group.withColumn("Destination", F.lit(1)), ["objectid", "restime"], "full")
+    return joined.select(F.col("objectid").alias("Tiket"), "restime", "Status", "Group", "Destination")
 
 
 # ---------------------------------------------------------------------------------------
