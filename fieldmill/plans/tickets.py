@@ -386,9 +386,11 @@ def quality_report(log: DataFrame, file_order: Sequence[str]) -> DataFrame:
         ).alias("unknown_values"),
     )
     conflicts = (
-        exact.filter(F.col("fieldvalue").isNotNull())
-        .groupBy(field, "objectid", "restime")
-        .agg(F.count_distinct("fieldvalue").alias("k"))
+        log.filter(F.col("fieldvalue").isNotNull())
+        .select(field, "objectid", "restime", "fieldvalue")
+        .distinct()
+        .groupBy("field", "objectid", "restime")
+        .agg(F.count(F.lit(1)).alias("k"))
         .groupBy("field")
         .agg(F.count_if(F.col("k") >= 2).alias("conflicts"))
     )
@@ -526,10 +528,13 @@ def ticket_open_backlog_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def ticket_log_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Quality profile; stored row order comes from the Parquet file path and row index."""
-    log = _log(spark, folder).select(
-        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row_index")
-    )
-    return quality_report(log, ["_file", "_row_index"])
+    log = _log(spark, folder).select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row_index"))
+    # One number per row instead of its file's path: the path would be sorted with every row.
+    paths = sorted(r[0] for r in log.select("_file").distinct().collect())
+    numbers = spark.createDataFrame(list(enumerate(paths)), "_number bigint, _file string")
+    position = F.shiftleft("_number", 40) + F.col("_row_index")
+    placed = log.join(F.broadcast(numbers), "_file").withColumn("_position", position)
+    return quality_report(placed.drop("_file", "_number", "_row_index"), ["_position"])
 
 
 def ticket_duration_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:

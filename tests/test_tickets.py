@@ -85,3 +85,15 @@ def test_spine_join_is_one_join_and_keeps_seconds_without_a_match(spark, capsys)
     assert capsys.readouterr().out.count("Join") == 1
     expected = [(7, 100, None, None, None), (7, 200, None, None, 1), (None, 100, None, None, None), (7, None, None, None, None)]
     assert sorted(map(str, map(tuple, out.collect()))) == sorted(map(str, expected))
+
+
+def test_quality_report_orders_rows_by_number_over_several_files(spark, scratch_dir, capsys):
+    for k, rows in enumerate([[(1, 50, "Status", "a"), (1, 40, "status", "a")], [(1, 45, "Status", "b"), (1, 45, "status", "c"), (1, 60, "Status", None)]]):
+        spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.parquet(f"{scratch_dir}/part-{k}")
+        # Files are named so that they come in order.
+        os.makedirs(f"{scratch_dir}/ticket_changes.parquet", exist_ok=True)
+        shutil.copy(glob.glob(f"{scratch_dir}/part-{k}/*.parquet")[0], f"{scratch_dir}/ticket_changes.parquet/{k}.parquet")
+    report = tickets.ticket_log_quality_report(spark, scratch_dir)
+    assert [tuple(r) for r in report.collect()] == [("status", 5, 0, 1, 1, 4, 3)]
+    report.explain("simple")
+    assert not [line for line in capsys.readouterr().out.splitlines() if " Sort " in line and "_file" in line]
