@@ -9,48 +9,85 @@ from pyspark.sql import functions as F
 
 from fieldmill.operators.joins import drop_stored_keys
 from fieldmill.operators.keyed import path_exists
-from fieldmill.plans.tickets import history_text, timeline
+from fieldmill.plans.tickets import TIMELINE_COLUMNS, history_text, timeline
 from fieldmill.session import cut_lineage
 from fieldmill.sources.lake import in_partitions_of, read_lake, write_partitions
 
 
+STORED_TIMELINE = "Tiket bigint, StatusTime timestamp, Timers double, Status string, `Group` string, Destination int, _merge int, _bucket int"
+
+
 class TicketStore:
     """All change rows received so far, and the timeline of every ticket, in hash buckets of tickets.
 
-    A batch reads and rewrites only the buckets of the tickets it changes; the files of all others
-    stay as they are. ``<root>/changes`` keeps the rows, known by their ``row_id``, and
-    ``<root>/timeline`` what follows from them. Rows are stored before the timeline is rebuilt, and
-    every ticket of a batch is rebuilt even if all its rows are stored already: merging a batch again
-    changes nothing, and completes a merge that died half-way. One writer at a time, and always with the
-    same number of ``buckets``.
+    ``<root>/changes`` keeps the rows, known by their ``row_id`` (which stands for one row with one
+    time), and ``<root>/timeline`` what follows from them. A merge adds its new rows, then the whole
+    timelines of the tickets that have any; it opens only their buckets and rewrites nothing. Of a
+    ticket's timelines the one of the latest merge counts. Every ``FOLD_EVERY`` merges the outdated ones
+    are removed.
+
+    Merges are numbered, and ``<root>/merges`` tells which have begun and ended. Timelines of a merge
+    that died half-way never count; the next merge rebuilds its tickets. Merging a batch again changes
+    nothing. One writer at a time, and always with the same number of ``buckets``.
     """
 
+    FOLD_EVERY = 16
+
     def __init__(self, spark: SparkSession, root: str, buckets: int = 16, row_id: str = "_row_id"):
         self.spark, self.buckets, self.row_id = spark, buckets, row_id
-        self.changes_path, self.timeline_path = f"{root.rstrip('/')}/changes", f"{root.rstrip('/')}/timeline"
+        root = root.rstrip("/")
+        self.changes_path, self.timeline_path, self.merges_path = f"{root}/changes", f"{root}/timeline", f"{root}/merges"
 
     def _bucketed(self, rows: DataFrame, ticket: str) -> DataFrame:
         return rows.withColumn("_bucket", F.pmod(F.xxhash64(ticket), F.lit(self.buckets)).cast("int"))
 
+    def _merges(self) -> DataFrame:
+        return self.spark.read.schema("merge int, ended boolean").parquet(self.merges_path)
+
+    def _note(self, merge: int, ended: bool) -> None:
+        note = self.spark.range(1).select(F.lit(merge).alias("merge"), F.lit(ended).alias("ended"))
+        note.write.mode("append").parquet(self.merges_path)
+
     def merge(self, batch: DataFrame) -> None:
         """Take in a batch of change rows (row_id, objectid, restime, fieldname, fieldvalue)."""
+        begun, complete = 0, 0
+        if path_exists(self.spark, self.merges_path):
+            begun, complete = self._merges().agg(F.max("merge"), F.coalesce(F.max(F.when(F.col("ended"), F.col("merge"))), F.lit(0))).first()
+        number = begun + 1
+        self._note(number, False)
+
         rows = self._bucketed(batch.select(self.row_id, "objectid", "restime", "fieldname", "fieldvalue"), "objectid")
-        touched = in_partitions_of(rows, "_bucket")  # at most ``buckets`` numbers
+        rows = rows.withColumn("_merge", F.lit(number))
         fresh = rows
         if path_exists(self.spark, self.changes_path):
-            fresh = drop_stored_keys(rows, read_lake(self.spark, self.changes_path, rows).filter(touched), ["_bucket", self.row_id])
+            # Copies of a row have the same bucket and time, so only that part of the store is searched.
+            found = rows.agg(F.collect_set("_bucket").alias("buckets"), F.min("restime").alias("low"), F.max("restime").alias("high")).first()
+            same_time = F.col("restime").isNull() | F.col("restime").between(F.lit(found.low), F.lit(found.high))
+            stored = read_lake(self.spark, self.changes_path, rows).filter(F.col("_bucket").isin(found.buckets) & same_time)
+            fresh = drop_stored_keys(rows, stored, ["_bucket", self.row_id])
         write_partitions(fresh, self.changes_path, "_bucket", "append")
-        tickets = rows.select("objectid").distinct()
-        changed = read_lake(self.spark, self.changes_path, rows).filter(touched).join(tickets, "objectid", "left_semi")
-        rebuilt = self._bucketed(timeline(changed), "Tiket")
-        if path_exists(self.spark, self.timeline_path):
-            stored = read_lake(self.spark, self.timeline_path, rebuilt).filter(touched)
-            rebuilt = rebuilt.unionByName(stored.join(tickets.withColumnRenamed("objectid", "Tiket"), "Tiket", "left_anti"))
-        # The write replaces files this plan reads, so continue from a stored copy.
-        write_partitions(cut_lineage(rebuilt, "rebuilt-timeline"), self.timeline_path, "_bucket", "overwrite")
+
+        changes = read_lake(self.spark, self.changes_path, rows).filter(F.col("objectid").isNotNull())
+        if complete:  # else every ticket is new
+            unseen = changes.filter(F.col("_merge") > complete)
+            touched = in_partitions_of(unseen, "_bucket")  # at most ``buckets`` numbers
+            changes = changes.filter(touched).join(unseen.select("objectid").distinct(), "objectid", "left_semi")
+        rebuilt = self._bucketed(timeline(changes), "Tiket").withColumn("_merge", F.lit(number))
+        write_partitions(rebuilt, self.timeline_path, "_bucket", "append")
+        self._note(number, True)
+        if number % self.FOLD_EVERY == 0:
+            # The write replaces files this plan reads, so continue from a stored copy.
+            write_partitions(cut_lineage(self._latest(), "latest-timelines"), self.timeline_path, "_bucket", "overwrite")
+
+    def _latest(self) -> DataFrame:
+        """Of every ticket the timeline that its last complete merge has written."""
+        complete = self._merges().filter("ended").select(F.col("merge").alias("_merge"))
+        stored = self.spark.read.schema(STORED_TIMELINE).parquet(self.timeline_path).join(F.broadcast(complete), "_merge", "left_semi")
+        latest = stored.groupBy("Tiket").agg(F.max("_merge").alias("_merge"))
+        return stored.join(latest, ["Tiket", "_merge"], "left_semi")
 
     def timeline(self) -> DataFrame:
-        return self.spark.read.parquet(self.timeline_path).drop("_bucket")
+        return self._latest().select(*TIMELINE_COLUMNS)
 
     def history(self, today: dt.date | str | None = None) -> DataFrame:
         """One history text per ticket. Texts are made on reading, since they show times of

@@ -7,6 +7,8 @@ import glob
 import os
 from decimal import Decimal
 
+import pytest
+
 from fieldmill.plans import tickets
 from fieldmill.plans.ticket_store import TicketStore
 from fieldmill.streaming import loads
@@ -35,6 +37,32 @@ def test_a_batch_replaces_only_the_buckets_it_touches(spark, scratch_dir):
     assert same_day != store.history("2023-11-15").filter("Tiket = 5").first().history
 
 
+def test_a_merge_adds_timelines_and_rewrites_none(spark, scratch_dir, monkeypatch):
+    schema = "_row_id string, objectid long, restime long, fieldname string, fieldvalue string"
+    changes = lambda rows: spark.createDataFrame(rows, schema)
+    rows = [(f"{t}-{i}", t, 1_700_000_000 + 5000 * i, "Status", f"v{i}") for t in range(8) for i in range(3)]
+    late = [("late", 3, 1_700_000_000 - 9000, "GNAME2", "g")]
+    matches = lambda store, log: sorted(map(str, store.timeline().collect())) == sorted(map(str, tickets.timeline(changes(log)).collect()))
+    store = TicketStore(spark, f"{scratch_dir}/tickets", buckets=2)
+    store.merge(changes(rows))
+    first = _files(store.timeline_path)
+    store.merge(changes(late))
+    second = _files(store.timeline_path)
+    assert all(first[b] <= second[b] for b in first) and first != second
+    store.merge(changes(late))
+    assert _files(store.timeline_path) == second and matches(store, rows + late)
+
+    # A merge that dies after storing its rows: the next one, of other tickets, makes up for it.
+    later = [("later", 5, 1_700_900_000, "Status", "v9")]
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr("fieldmill.plans.ticket_store.timeline", lambda _: 1 / 0)
+        store.merge(changes(later))
+    monkeypatch.setattr(TicketStore, "FOLD_EVERY", 5)  # the next merge is the fifth
+    store.merge(changes([("new", 9, 1_700_000_000, "Status", "v1")]))
+    assert matches(store, [*rows, *late, *later, ("new", 9, 1_700_000_000, "Status", "v1")])
+    assert spark.read.parquet(store.timeline_path).count() == store.timeline().count()
+
+
 def test_hourly_clicks_count_the_first_copy(spark, scratch_dir):
     schema = "event_id long, ts timestamp, received_at timestamp, shopper_id long, campaign_id long, event_type string, product_id long, revenue decimal(18,2)"
     at = lambda day, hour=0, minute=0: dt.datetime(2024, 3, day, hour, minute, tzinfo=dt.timezone.utc)
