@@ -48,6 +48,11 @@ class TicketStore:
         note = self.spark.range(1).select(F.lit(merge).alias("merge"), F.lit(ended).alias("ended"))
         note.write.mode("append").parquet(self.merges_path)
 
+    def _append(self, rows: DataFrame, path: str) -> None:
+        """Add rows to their buckets from where they are: every task adds a file to each bucket it has
+        rows of, which spares another shuffle of the batch."""
+        rows.write.mode("append").partitionBy("_bucket").parquet(path)
+
     def merge(self, batch: DataFrame) -> None:
         """Take in a batch of change rows (row_id, objectid, restime, fieldname, fieldvalue)."""
         begun, complete = 0, 0
@@ -60,31 +65,47 @@ class TicketStore:
         rows = rows.withColumn("_merge", F.lit(number))
         fresh = rows
         if path_exists(self.spark, self.changes_path):
-            # Copies of a row have the same bucket and time, so only that part of the store is searched.
-            found = rows.agg(F.collect_set("_bucket").alias("buckets"), F.min("restime").alias("low"), F.max("restime").alias("high")).first()
+            # Copies of a row have the same id, bucket and time, so only that part of the store is searched.
+            # Where ids grow with the log it is empty, and the batch needs no join.
+            found = rows.agg(
+                F.collect_set("_bucket").alias("buckets"), F.min("restime").alias("low"), F.max("restime").alias("high"),
+                F.min(self.row_id).alias("first"), F.max(self.row_id).alias("last"),
+            ).first()
             same_time = F.col("restime").isNull() | F.col("restime").between(F.lit(found.low), F.lit(found.high))
-            stored = read_lake(self.spark, self.changes_path, rows).filter(F.col("_bucket").isin(found.buckets) & same_time)
-            fresh = drop_stored_keys(rows, stored, ["_bucket", self.row_id])
-        write_partitions(fresh, self.changes_path, "_bucket", "append")
+            same_id = F.col(self.row_id).between(F.lit(found["first"]), F.lit(found["last"]))
+            stored = read_lake(self.spark, self.changes_path, rows).filter(F.col("_bucket").isin(found.buckets) & same_time & same_id)
+            if not stored.isEmpty():
+                fresh = drop_stored_keys(rows, stored, ["_bucket", self.row_id])
+        self._append(fresh, self.changes_path)
 
         changes = read_lake(self.spark, self.changes_path, rows).filter(F.col("objectid").isNotNull())
         if complete:  # else every ticket is new
             unseen = changes.filter(F.col("_merge") > complete)
             touched = in_partitions_of(unseen, "_bucket")  # at most ``buckets`` numbers
-            changes = changes.filter(touched).join(unseen.select("objectid").distinct(), "objectid", "left_semi")
+            # Most tickets of a batch are new or short-lived. Only those with a timeline need their earlier
+            # rows; their list is stored first, so that Spark knows its size and can broadcast it.
+            known = self._timelines().filter(touched).select(F.col("Tiket").alias("objectid")).distinct()
+            again = cut_lineage(unseen.select("objectid").distinct().join(known, "objectid", "left_semi"), "known-tickets")
+            earlier = changes.filter(touched & (F.col("_merge") <= complete)).join(again, "objectid", "left_semi")
+            changes = unseen.unionByName(earlier)
         rebuilt = self._bucketed(timeline(changes), "Tiket").withColumn("_merge", F.lit(number))
-        write_partitions(rebuilt, self.timeline_path, "_bucket", "append")
+        self._append(rebuilt, self.timeline_path)
         self._note(number, True)
         if number % self.FOLD_EVERY == 0:
             # The write replaces files this plan reads, so continue from a stored copy.
             write_partitions(cut_lineage(self._latest(), "latest-timelines"), self.timeline_path, "_bucket", "overwrite")
 
+    def _timelines(self) -> DataFrame:
+        return self.spark.read.schema(STORED_TIMELINE).parquet(self.timeline_path)
+
     def _latest(self) -> DataFrame:
         """Of every ticket the timeline that its last complete merge has written."""
         complete = self._merges().filter("ended").select(F.col("merge").alias("_merge"))
-        stored = self.spark.read.schema(STORED_TIMELINE).parquet(self.timeline_path).join(F.broadcast(complete), "_merge", "left_semi")
-        latest = stored.groupBy("Tiket").agg(F.max("_merge").alias("_merge"))
-        return stored.join(latest, ["Tiket", "_merge"], "left_semi")
+        stored = self._timelines().join(F.broadcast(complete), "_merge", "left_semi")
+        merges = stored.groupBy("Tiket").agg(F.min("_merge").alias("_first"), F.max("_merge").alias("_last"))
+        # Stored first, so that Spark knows the size of this list and can broadcast it.
+        rebuilt = cut_lineage(merges.filter("_first < _last").select(F.col("Tiket").alias("_ticket"), "_last"), "rebuilt-tickets")
+        return stored.join(rebuilt, (F.col("Tiket") == F.col("_ticket")) & (F.col("_merge") < F.col("_last")), "left_anti")
 
     def timeline(self) -> DataFrame:
         return self._latest().select(*TIMELINE_COLUMNS)

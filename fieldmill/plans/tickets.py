@@ -7,12 +7,12 @@ Field names are matched ignoring case (``Status`` and ``status`` are the same fi
 Scale notes
 -----------
 * One ticket may hold a large share of all rows. Every per-ticket ordered computation goes
-  through :func:`fieldmill.operators.scan.ordered_scan` with hour blocks, so no task ever
+  through :func:`fieldmill.operators.scan.ordered_scan` with day blocks, so no task ever
   holds a whole ticket; per-ticket aggregates use partial (map-side) aggregation.
-* The raw rows are shuffled once, by ``(objectid, hour block)``; the per-second pivot, the
+* The raw rows are shuffled once, by ``(objectid, day block)``; the per-second pivot, the
   in-block windows and the join with the block summary all reuse that partitioning.
-* History texts are concatenated in two levels (per hour block, then per ticket), so the
-  sort behind the ordered concatenation is spread over blocks.
+* Long history texts are concatenated in two levels (per day block, then per ticket), so the
+  sort behind the ordered concatenation is spread over blocks. The others are shuffled only once.
 """
 
 from __future__ import annotations
@@ -44,8 +44,11 @@ STATUS_FIELD = "status"
 GROUP_FIELD = "gname2"
 PIVOT_FIELDS = ("status", "gname2", "priority", "assignee")
 
-#: Hour blocks bound the size of every window task, whatever one ticket's share of the log.
-BLOCK_SECONDS = 3600
+#: Day blocks bound the size of every window task, whatever one ticket's share of the log. Most tickets
+#: have few of them, so that what is passed on between blocks stays much smaller than the log.
+BLOCK_SECONDS = 86_400
+#: Histories of more entries than this are joined block by block.
+LONG_HISTORY = 10_000
 
 TIMELINE_COLUMNS = ["Tiket", "StatusTime", "Timers", "Status", "Group", "Destination"]
 HISTORY_ENTRY_SEPARATOR = ".\r\n"
@@ -118,7 +121,7 @@ def spine_join(log: DataFrame) -> DataFrame:
 def _second_pivot(log: DataFrame, all_fields: bool = False) -> DataFrame:
     """Per (ticket, second): greatest status, greatest group, and whether a group row exists.
 
-    Rows are shuffled once by (ticket, hour block); everything downstream reuses it.
+    Rows are shuffled once by (ticket, day block); everything downstream reuses it.
     """
     rows = log if all_fields else log.filter(_field().isin(STATUS_FIELD, GROUP_FIELD))
     rows = rows.select(
@@ -180,14 +183,15 @@ def history_entries(tl: DataFrame, today: dt.date | str | None = None) -> DataFr
 
 
 def _ordered_concat(entries: DataFrame, key: str, order: str, text: str, sep: str) -> DataFrame:
-    """Concatenate ``text`` per ``key`` in ``order`` in two levels (hour block, then key)."""
-    blocked = entries.withColumn("_blk", _block(F.unix_seconds(F.col(order))))
-    per_block = blocked.groupBy(key, "_blk").agg(
-        F.expr(f"listagg({text}, '{_sql_escape(sep)}') WITHIN GROUP (ORDER BY {order})").alias("_part")
-    )
-    return per_block.groupBy(key).agg(
-        F.expr(f"listagg(_part, '{_sql_escape(sep)}') WITHIN GROUP (ORDER BY _blk)").alias("_text")
-    )
+    """Concatenate ``text`` per ``key`` in ``order``; keys of more than ``LONG_HISTORY`` rows in two levels
+    (day block, then key)."""
+    joined = lambda part, by: F.expr(f"listagg({part}, '{_sql_escape(sep)}') WITHIN GROUP (ORDER BY {by})")
+    # At most one key per LONG_HISTORY rows, so the list is small.
+    long = F.broadcast(entries.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > LONG_HISTORY).select(key))
+    whole = entries.join(long, key, "left_anti").groupBy(key).agg(joined(text, order).alias("_text"))
+    blocked = entries.join(long, key, "left_semi").withColumn("_blk", _block(F.unix_seconds(F.col(order))))
+    per_block = blocked.groupBy(key, "_blk").agg(joined(text, order).alias("_part"))
+    return whole.unionByName(per_block.groupBy(key).agg(joined("_part", "_blk").alias("_text")))
 
 
 def _sql_escape(s: str) -> str:

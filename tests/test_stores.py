@@ -63,6 +63,20 @@ def test_a_merge_adds_timelines_and_rewrites_none(spark, scratch_dir, monkeypatc
     assert spark.read.parquet(store.timeline_path).count() == store.timeline().count()
 
 
+def test_later_rows_join_neither_stored_rows_nor_other_tickets(spark, scratch_dir, monkeypatch):
+    schema = "_row_id long, objectid long, restime long, fieldname string, fieldvalue string"
+    rows = [(i, i // 5, 1_700_000_000 + 7000 * (i % 5), "Status", f"v{i}") for i in range(40)]
+    store, rebuilt = TicketStore(spark, f"{scratch_dir}/tickets"), []
+    # Row ids grow, so no row of the second batch can be stored, though their times are the same.
+    monkeypatch.setattr("fieldmill.plans.ticket_store.drop_stored_keys", lambda *_: 1 / 0)
+    monkeypatch.setattr("fieldmill.plans.ticket_store.timeline", lambda log: rebuilt.append(log.count()) or tickets.timeline(log))
+    for part in (rows[:18], rows[18:]):
+        store.merge(spark.createDataFrame(part, schema))
+    assert rebuilt == [18, 22 + 3]  # ticket 3 began in the first batch
+    whole = tickets.timeline(spark.createDataFrame(rows, schema))
+    assert sorted(map(str, store.timeline().collect())) == sorted(map(str, whole.collect()))
+
+
 def test_hourly_clicks_count_the_first_copy(spark, scratch_dir):
     schema = "event_id long, ts timestamp, received_at timestamp, shopper_id long, campaign_id long, event_type string, product_id long, revenue decimal(18,2)"
     at = lambda day, hour=0, minute=0: dt.datetime(2024, 3, day, hour, minute, tzinfo=dt.timezone.utc)

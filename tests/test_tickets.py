@@ -97,3 +97,12 @@ def test_quality_report_orders_rows_by_number_over_several_files(spark, scratch_
     assert [tuple(r) for r in report.collect()] == [("status", 5, 0, 1, 1, 4, 3)]
     report.explain("simple")
     assert not [line for line in capsys.readouterr().out.splitlines() if " Sort " in line and "_file" in line]
+
+
+def test_long_histories_read_like_short_ones(spark, monkeypatch):
+    rows = [(t, 1_700_000_000 + 50_000 * i, "Status", f"v{i}") for t in (1, 2) for i in range(4 * t)]
+    timeline = tickets.timeline(spark.createDataFrame(rows, "objectid long, restime long, fieldname string, fieldvalue string"))
+    short = sorted(tickets.history_text(timeline, "2024-01-01").collect())
+    monkeypatch.setattr(tickets, "LONG_HISTORY", 5)  # ticket 2 is longer
+    assert sorted(tickets.history_text(timeline, "2024-01-01").collect()) == short
+    assert [r.history.count("\r\n") for r in short] == [3, 7]
