@@ -6,11 +6,10 @@ Restarting with the same checkpoint continues where the last run stopped.
 
 Two kinds of exactly-once design are used:
 
-* **Stateful operators with a watermark** (first readings, hourly averages): Spark
-  keeps per-key state until the watermark passes, the file sink records committed
-  batches, and each result is emitted once, when final. A window or key closes when a
-  later event moves the watermark past it; to close the last ones of a finished input,
-  deliver a later event (a heartbeat).
+* **Final results** (first readings, hourly averages, hourly clicks): each batch writes its own
+  folders, which a repeated batch replaces, and each result is emitted once, when final. A
+  window or key closes when a later event moves time far enough past it; to close the last
+  ones of a finished input, deliver a later event (a heartbeat).
 * **Idempotent table sinks** (``foreachBatch``): a batch is de-duplicated and anti-joined
   with the keys already stored before it is appended, so a batch that is replayed after a
   failure, a restart or a rerun with nothing new adds no row twice. State lives in the
@@ -64,50 +63,78 @@ def stream_observations(
 
 
 def stream_first_readings(
-    responses: DataFrame, target: str, checkpoint: str, delay: str = "4 days", available_now: bool = True
+    responses: DataFrame, root: str, checkpoint: str, delay: str = "4 days", available_now: bool = True
 ) -> StreamingQuery:
-    """One usable reading per (Service, City, Date_time): the copy that landed first.
+    """One usable reading per (Service, City, Date_time): the copy that landed first, emitted once,
+    when ``delay`` has passed since in the observation times seen. Read them with ``final_rows``."""
 
-    State per key is kept until the watermark (``delay`` behind the latest Date_time seen)
-    passes the key; the row is then emitted once.
-    """
-    readings = first_readings(responses, delay)
-    writer = readings.writeStream.format("parquet").option("path", target).outputMode("append")
-    return _start(writer, checkpoint, available_now)
-
-
-def first_readings(responses: DataFrame, delay: str) -> DataFrame:
-    from fieldmill.plans.weather import READING_KEY, parse
+    def load(batch: DataFrame, batch_id: int) -> None:
+        _add_final(batch, batch_id, root, delay, "microsecond", lambda readings: readings)
 
-    obs = parse(responses).withWatermark("Date_time", delay)
-    # Every landed response, usable or not, advances event time: a plain filter on
-    # ``usable`` would be pushed below the watermark, so unusable copies are dropped inside
-    # the aggregate instead, and keys without a usable copy after it.
-    best = F.min(F.when(F.col("usable"), F.struct("landed_at", "response_id", "Temperature")))
-    grouped = obs.groupBy(*READING_KEY).agg(best.alias("_b")).filter(F.col("_b").isNotNull())
-    return grouped.select(
-        *READING_KEY, F.col("_b.Temperature").alias("Temperature"), F.col("_b.response_id").alias("response_id")
-    )
+    return _for_each_batch(responses, load, checkpoint, available_now)
 
 
 def stream_hourly_average(
-    responses: DataFrame, target: str, checkpoint: str, delay: str = "4 days", available_now: bool = True
+    responses: DataFrame, root: str, checkpoint: str, delay: str = "4 days", available_now: bool = True
 ) -> StreamingQuery:
     """Hourly (tumbling, UTC-aligned) reading count and average / min / max per city and
-    provider over first readings; each window is appended once, when final."""
-    readings = first_readings(responses, delay)
-    hourly = readings.groupBy("City", "Service", F.window("Date_time", "1 hour")).agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.avg("Temperature").alias("avg_temp"),
-        F.min("Temperature").alias("min_temp"),
-        F.max("Temperature").alias("max_temp"),
-    )
-    out = hourly.select(
-        "City", "Service", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-        "readings", "avg_temp", "min_temp", "max_temp",
-    )
-    writer = out.writeStream.format("parquet").option("path", target).outputMode("append")
-    return _start(writer, checkpoint, available_now)
+    provider over first readings; each window is appended once, when final. Read them with ``final_rows``."""
+
+    def average(readings: DataFrame) -> DataFrame:
+        hour = F.date_trunc("hour", "Date_time")
+        hourly = readings.groupBy("City", "Service", hour.alias("window_start")).agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.avg("Temperature").alias("avg_temp"),
+            F.min("Temperature").alias("min_temp"),
+            F.max("Temperature").alias("max_temp"),
+        )
+        end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
+        return hourly.select("City", "Service", "window_start", end.alias("window_end"), "readings", "avg_temp", "min_temp", "max_temp")
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        _add_final(batch, batch_id, root, delay, "hour", average)
+
+    return _for_each_batch(responses, load, checkpoint, available_now)
+
+
+def _add_final(
+    batch: DataFrame, batch_id: int, root: str, delay: str, unit: str, result: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Store the readings of a batch, and add ``result`` of those whose ``unit`` of time has become final.
+
+    ``<root>/received`` keeps the first copy of each reading in a batch, so no state is held in memory
+    or saved as a whole; only stored readings of the time that became final are read again. Copies that
+    come later than that are left out. Each batch writes its own folders, which a repeated batch replaces.
+    """
+    from fieldmill.plans.weather import READING_KEY, parse
+
+    spark = batch.sparkSession
+    before = None
+    if path_exists(spark, f"{root}/progress"):
+        before = spark.read.schema("latest bigint, batch bigint").parquet(f"{root}/progress").filter(F.col("batch") < batch_id).agg(F.max("latest")).first()[0]
+
+    # Every response, usable or not, moves time on, so keys without a usable copy are kept as well.
+    best = F.min(F.when(F.col("usable"), F.struct("landed_at", "response_id", "Temperature")))
+    parse(batch).groupBy(*READING_KEY).agg(best.alias("_b")).write.mode("overwrite").parquet(f"{root}/received/batch={batch_id}")
+    received = spark.read.parquet(f"{root}/received").filter(F.col("batch") <= batch_id)
+    latest = received.filter(F.col("batch") == batch_id).agg(F.max(F.unix_micros("Date_time"))).first()[0]
+    if latest is None:
+        return
+    latest = max(latest, before or latest)
+
+    final = lambda micros: F.date_trunc(unit, F.timestamp_micros(F.lit(micros)) - F.expr(f"INTERVAL {delay}"))
+    closed = received.filter(F.col("_b").isNotNull() & (F.col("Date_time") < final(latest)))
+    if before is not None:
+        closed = closed.filter(F.col("Date_time") >= final(before))
+    first = closed.groupBy(*READING_KEY).agg(F.min("_b").alias("_b"))
+    readings = first.select(*READING_KEY, F.col("_b.Temperature").alias("Temperature"), F.col("_b.response_id").alias("response_id"))
+    result(readings).write.mode("overwrite").parquet(f"{root}/final/batch={batch_id}")
+    spark.range(1).select(F.lit(latest).alias("latest")).write.mode("overwrite").parquet(f"{root}/progress/batch={batch_id}")
+
+
+def final_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The final rows that ``stream_first_readings`` or ``stream_hourly_average`` has written under ``root``."""
+    return spark.read.parquet(f"{root}/final").drop("batch")
 
 
 def stream_routes(

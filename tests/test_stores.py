@@ -94,3 +94,23 @@ def test_hourly_clicks_count_the_first_copy(spark, scratch_dir):
         loads.stream_hourly_clicks(stream, f"{scratch_dir}/clicks", f"{scratch_dir}/checkpoint").awaitTermination()
     found = {(r.campaign_id, r.window_start.day, r.window_start.hour, (r.window_end - r.window_start).seconds): tuple(r)[3:] for r in loads.hourly_clicks(spark, f"{scratch_dir}/clicks").collect()}
     assert found == {(7, 1, 5, 3600): (2, 1, Decimal("4.00")), (8, 2, 0, 3600): (0, 1, Decimal("0.00"))}
+
+
+def test_hourly_averages_keep_no_state_outside_their_tables(spark, scratch_dir):
+    schema = "response_id long, service string, city string, fetched_at timestamp, payload string, landed_at timestamp"
+    at = lambda day, minute=0: dt.datetime(2024, 3, day, 5, minute, tzinfo=dt.timezone.utc)
+    reading = lambda i, seen, landed, temp: (i, "Yandex", "Perm", seen, f'{{"fact":{{"temp":{temp}}}}}', landed)
+    landings = [
+        [reading(1, at(1), at(1, 2), 4), reading(2, at(1), at(1, 1), 2), reading(3, at(1, 30), at(1, 31), 6)],
+        [reading(4, at(1), at(2), 50), reading(5, at(1, 59), at(2), 7), reading(6, at(2), at(2), 1)],
+        [reading(7, at(20), at(20), '""')],  # unusable, but moves time on
+        [reading(8, at(1, 10), at(21), 90)],  # too late for its hour
+    ]
+    for rows in [*landings, None]:
+        if rows:
+            spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{scratch_dir}/landing")
+        stream = spark.readStream.schema(schema).parquet(f"{scratch_dir}/landing")
+        loads.stream_hourly_average(stream, f"{scratch_dir}/hourly", f"{scratch_dir}/checkpoint").awaitTermination()
+    found = sorted((r.window_start.day, r.readings, r.avg_temp, r.min_temp, r.max_temp) for r in loads.final_rows(spark, f"{scratch_dir}/hourly").collect())
+    assert found == [(1, 3, 5.0, 2.0, 7.0), (2, 1, 1.0, 1.0, 1.0)]
+    assert not os.path.exists(f"{scratch_dir}/checkpoint/state")
